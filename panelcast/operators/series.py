@@ -175,14 +175,14 @@ def rolling_mean(
     """Moving average of ``value`` over each record and its ``size - 1``
     predecessors: ``rolling_mean`` averages the non-null values (null when all
     are null) and ``window_records`` counts the records in range."""
-    f = frames(history, [value], size, key, seq, ("record_date", value), 1, block)
+    f = frames(history, [value], size, key, seq, ("record_date",), 1, block)
     vals = F.filter(F.col(f"{value}_frame"), lambda x: x.isNotNull())
     total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
     return f.select(
         key,
         seq,
         "record_date",
-        value,
+        F.get(F.col(f"{value}_frame"), size - 1).alias(value),
         F.when(F.size(vals) > 0, total / F.size(vals)).alias("rolling_mean"),
         F.least(F.col(seq), F.lit(size)).cast("int").alias("window_records"),
     )
