@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.schema import TIEBREAK_FIELDS
+from panelcast.storage import cut_lineage
 
 # Record order within a device: the date, then the counts, nulls first.
 RECORD_ORDER = ["record_date"] + TIEBREAK_FIELDS
@@ -49,9 +50,11 @@ def number_records(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _ordering(key, order)
     ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
+    # Both the per-partition ends and the rows below must see the same range
+    # boundaries, so the numbered partitions are materialised once and shared.
+    local = cut_lineage(ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*sort_cols))
-    )
+    ))
     # Per partition: its first key, and its last key with that key's row count.
     ends = local.groupBy("_part").agg(
         F.min(key).alias("_first"),
