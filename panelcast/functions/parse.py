@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from panelcast.schema import MISSING_TEXTS
 
-# Leading or trailing characters up to U+0020 (blanks, tabs, line breaks, controls).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# An optional sign and ASCII digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# An optional sign, digits, a dot and digits; either digit run may be empty.
-_DECIMAL_TEXT = r"^([+-]?)([0-9]*)\.[0-9]*$"
+# Characters stripped from both ends of a field before casting: U+0000 to U+0020.
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
+# An optional sign, then digits, or digits, a dot and digits (either run may be empty).
+_NUMBER_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,8 +36,8 @@ def missing_to_null(c: str | Column, missing: Sequence[str] = MISSING_TEXTS) ->
 
 
 def strip_control(c: str | Column) -> Column:
-    """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROLS, "")
+    """Remove leading and trailing characters up to U+0020 (a set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(_EDGE_CHARS))
 
 
 def lenient_int(c: str | Column) -> Column:
@@ -49,16 +47,22 @@ def lenient_int(c: str | Column) -> Column:
     that integer; a decimal such as ``12.7``, ``5.``, ``.5`` or ``-1.0`` gives its
     signed integer part (an empty integer part is 0).  Values outside the 32-bit
     range and every other text give null, never an error, whatever the ANSI mode.
+
+    One regex test validates the text; the integer part is the text before the
+    first dot, so the per-value cost is a trim, a match and a substring.
     """
-    s = strip_control(c)
-    sign = F.regexp_extract(s, _DECIMAL_TEXT, 1)
-    digits = F.regexp_extract(s, _DECIMAL_TEXT, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return (
-        F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
-        .when(s.rlike(_DECIMAL_TEXT), whole.try_cast("int"))
-        .cast("int")
-    )
+    return int_from_parts(*int_parts(strip_control(c)))
+
+
+def int_parts(stripped: Column) -> tuple[Column, Column]:
+    """(is a number text, signed integer-part text) of an already stripped text."""
+    return stripped.rlike(_NUMBER_TEXT), F.substring_index(stripped, ".", 1)
+
+
+def int_from_parts(valid: Column, whole: Column) -> Column:
+    """The 32-bit integer of a validated integer-part text; an empty part is 0."""
+    padded = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
+    return F.when(valid, padded.try_cast("int")).cast("int")
 
 
 def yyyymmdd_to_date(c: str | Column, first: int = 20000101, last: int = 20991231) -> Column:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.parse import lenient_int, missing_to_null
+from panelcast.functions.parse import int_from_parts, int_parts, missing_to_null, strip_control
 from panelcast.schema import INT_FIELDS, MISSING_TEXTS, REPORT_FIELDS
 
 
@@ -20,8 +20,21 @@ def sentinel_to_null(
 
 
 def lenient_int_cast(df: DataFrame, fields: Sequence[str] = INT_FIELDS) -> DataFrame:
-    """Cast ``fields`` to 32-bit integers with :func:`lenient_int`; bad text becomes null."""
-    return df.withColumns({f: lenient_int(f) for f in fields})
+    """Cast ``fields`` to 32-bit integers with :func:`lenient_int`; bad text becomes null.
+
+    The cast runs as three projections (strip, split into validity and integer
+    part, cast), so each intermediate is computed once per value and the
+    generated code of each step stays small enough for whole-stage codegen.
+    """
+    stripped = df.withColumns({f"_s_{f}": strip_control(f) for f in fields})
+    parts = {}
+    for f in fields:
+        valid, whole = int_parts(F.col(f"_s_{f}"))
+        parts[f"_v_{f}"] = valid
+        parts[f"_w_{f}"] = whole
+    split = stripped.withColumns(parts)
+    typed = split.withColumns({f: int_from_parts(F.col(f"_v_{f}"), F.col(f"_w_{f}")) for f in fields})
+    return typed.drop(*[f"_{k}_{f}" for f in fields for k in ("s", "v", "w")])
 
 
 def type_reports(raw: DataFrame) -> DataFrame:
