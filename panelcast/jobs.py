@@ -241,6 +241,13 @@ def hub_quality(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.hub_quality(kept_reports(spark, folder), hubs(spark, folder))
 
 
+def quality_by_date_unexcluded(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-date reports, viewers, good viewers and share over all typed reports
+    (no exclusion): the batch counterpart of the streaming daily totals."""
+    typed = typed_reports(spark, folder).where(F.col("record_date").isNotNull())
+    return typed.groupBy("record_date").agg(*rollups.share_totals()).withColumn("good_share", rollups.good_share())
+
+
 def lowest_quality_devices(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.lowest_mean_rate(features.quality_rates(kept_reports(spark, folder)))
 
