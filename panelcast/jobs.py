@@ -19,7 +19,7 @@ from panelcast.operators.clean import drop_sparse_columns, map_text_columns, sen
 from panelcast.operators.corrections import apply_corrections, typed_corrections
 from panelcast.operators.exclusion import zero_play_devices as zero_play_keys
 from panelcast.operators.series import history_arrays, rolling_mean
-from panelcast.plans import evaluation, features, model
+from panelcast.plans import evaluation, features, model, multistep, refresh
 from panelcast.schema import INT_FIELDS, RATE_FIELDS, REPORT_FIELDS, WINDOW
 from panelcast.sources import lines as line_sources
 from panelcast.sources.reports import read_device_reports, read_table
@@ -494,3 +494,34 @@ def forecast_next_rate(spark: SparkSession, folder: str) -> DataFrame:
     scored.write.mode("overwrite").parquet(os.path.join(base, "forecasts"))
     return spark.read.parquet(os.path.join(base, "forecasts"))
 
+
+
+def multi_step_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Forecasts 1..horizon records ahead per device, each step fed back as an input."""
+    split = split_matrix(spark, folder)
+    base = work_folder(spark, "multi_step")
+    fitted, _ = train_and_save(split, os.path.join(base, "model"))
+    latest = latest_feature_rows(kept_reports(spark, folder))
+    return multistep.forecast_ahead(fitted, latest, horizon)
+
+
+LATE_CUTOFF = "2024-05-01 00:00:00"
+
+
+def refresh_features_for_late_reports(spark: SparkSession, folder: str, since: str = LATE_CUTOFF) -> DataFrame:
+    """Store the matrix as it stood before ``since``, then refresh only the devices
+    whose rows or corrections arrived later; returns the refreshed stored matrix."""
+    feed = typed_reports(spark, folder)
+    corrections = typed_corrections(read_table(spark, folder, "report_corrections"))
+    cut = F.lit(since).cast("timestamp_ntz")
+    before = apply_corrections(feed.where(F.col("received_at") < cut), corrections.where(F.col("received_at") < cut))
+    path = os.path.join(work_folder(spark, "matrix"), "matrix")
+    refresh.store_matrix(refresh.matrix_of(before), path)
+    affected = cut_lineage(refresh.affected_devices(feed, corrections, cut))
+    refresh.refresh_matrix(spark, path, feed, corrections, affected, refresh.staging_folder(path, "refresh"))
+    return refresh.read_matrix(spark, path)
+
+
+def full_rebuild_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The training matrix of the feed with every correction merged in."""
+    return refresh.matrix_of(apply_report_corrections(spark, folder))

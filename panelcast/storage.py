@@ -11,7 +11,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Device buckets of tables that are rewritten per group of devices.
+BUCKETS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -45,3 +49,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def device_bucket(key: str = "device_id", buckets: int = BUCKETS) -> Column:
+    """A stable bucket 0..buckets-1 of the device key (null keys go to bucket 0)."""
+    return F.coalesce(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)), F.lit(0)).cast("int")
+
+
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` replacing exactly the partitions it holds, leaving the others untouched."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
+def replace_buckets(spark: SparkSession, built: DataFrame, buckets: list[int], target: str,
+                    key: str = "device_id") -> None:
+    """Replace the ``buckets`` partitions of ``target`` with ``built`` (which has a ``bucket`` column).
+
+    A bucket whose new content is empty gets one row with a null key, so its
+    stale partition is still replaced; readers drop null keys.
+    """
+    marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    empty = marks.join(built.select("bucket").distinct(), "bucket", "left_anti")
+    filler = empty.select(*[F.lit(None).cast(t).alias(c) for c, t in built.dtypes if c != "bucket"], "bucket")
+    overwrite_partitions(built.unionByName(filler), target, "bucket")
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str = "device_id") -> DataFrame:
+    """A bucketed table without its bucket markers and bucket column."""
+    return spark.read.parquet(path).where(F.col(key).isNotNull()).drop("bucket")
