@@ -49,9 +49,14 @@ def number_records(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _ordering(key, order)
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
-    # Both the per-partition ends and the rows below must see the same range
-    # boundaries, so the numbered partitions are materialised once and shared.
+    # The range boundaries come from a sample seeded by the plan's RDD ids, so
+    # two executions of the same plan may cut differently.  The per-partition
+    # ends and the rows below must see the same cut, so the range-partitioned,
+    # locally numbered rows are materialised once and both read that copy.  The
+    # input is materialised as well, so the sampling pass rereads narrow stored
+    # rows instead of recomputing the typed and filtered input.
+    stored = cut_lineage(df)
+    ranged = stored.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
     local = cut_lineage(ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*sort_cols))
     ))

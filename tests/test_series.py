@@ -63,3 +63,15 @@ def test_history_arrays_keep_order(spark):
         assert list(r["history"]) == [v for _, v in sorted(by_seq[r["device_id"]])]
         assert r["records"] == len(r["history"])
     assert arrays.where(F.col("device_id") == "HEAVY").first()["records"] == 900
+
+
+def test_numbering_is_reproducible_beyond_the_range_sample(spark):
+    # Made-up panel far larger than the range partitioner's sample, with a heavy device.
+    rng = random.Random(11)
+    rows = [("HEAVY" if i % 3 else f"d{i % 97}", 20240301 + rng.randint(0, 60), rng.randint(0, 5), float(i))
+            for i in range(6000)]
+    df = spark.createDataFrame(rows, "device_id string, record_date int, play_users int, v double")
+    order = ["record_date", "play_users", "v"]
+    first = number_records(df, order=order, partitions=9).select("device_id", "seq", "v")
+    second = number_records(df, order=order, partitions=9).select("device_id", "seq", "v")
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
