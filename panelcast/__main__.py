@@ -4,7 +4,7 @@
 
 JOB is a function name of :mod:`panelcast.jobs` (for example
 ``training_matrix`` or ``forecast_quality``); the result is written as parquet
-to OUTPUT_FOLDER, replacing what is there.  The session comes from
+to OUTPUT_FOLDER, which must not exist yet.  The session comes from
 ``spark-submit`` and must name a shared ``spark.checkpoint.dir``.
 """
 
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"panelcast-{args.job}").getOrCreate()
-    available[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

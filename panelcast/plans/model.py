@@ -83,8 +83,8 @@ def score(model: PipelineModel, examples: DataFrame, keep: tuple[str, ...] = ("d
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Write ``model`` to ``path``, replacing what is there, and return the path."""
-    model.write().overwrite().save(path)
+    """Write ``model`` to the new folder ``path`` and return the path."""
+    model.write().save(path)
     return path
 
 
