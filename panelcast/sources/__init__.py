@@ -3,6 +3,7 @@
 from panelcast.sources.reports import (
     read_delimited_files,
     read_device_reports,
+    read_report_text,
     read_table,
     split_lines,
     parse_lines_delimited,
@@ -13,6 +14,7 @@ __all__ = [
     "parse_lines_delimited",
     "read_delimited_files",
     "read_device_reports",
+    "read_report_text",
     "read_table",
     "split_lines",
     "strip_line_ending",

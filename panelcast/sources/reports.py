@@ -80,3 +80,17 @@ def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .withColumn("batch_file", F.col("_metadata.file_name"))
     )
+
+
+def read_report_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read delivered tab-separated text files line by line and split them into the
+    19 named text fields (no header handling, quotes kept, empty pieces kept).
+
+    ``batch_file`` is the name of the file each line came from; ``field_count``
+    the number of tab-separated pieces.  Lines are read as text, so splitting
+    runs in the scan's tasks with no shuffle.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("batch_file"), F.col("value").alias("line")
+    )
+    return split_lines(lines)

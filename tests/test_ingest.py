@@ -36,3 +36,36 @@ def test_line_kinds(spark):
     typed = L.typed_report_lines(L.classify_lines(df)).orderBy("line_no").collect()
     assert [r["play_users"] for r in typed] == [10, 10]
     assert typed[0]["parent_id"] is None and typed[0]["ts_count"] is None
+
+
+def _write_text_files(spark, folder, out):
+    # The delivered lines written back as text files, one folder per delivered file.
+    lines = jobs.report_lines(spark, folder)
+    files = [r[0] for r in lines.select("batch_file").distinct().orderBy("batch_file").limit(5).collect()]
+    for f in files:
+        (lines.where(F.col("batch_file") == f).orderBy("line_no").select("line").coalesce(1)
+         .write.text(str(out / f)))
+    return files, lines.where(F.col("batch_file").isin(files))
+
+
+def test_text_files_round_trip(spark, data_root, tmp_path):
+    from panelcast.sources.reports import read_report_text
+
+    folder = os.path.join(data_root, "sf0.001")
+    files, lines = _write_text_files(spark, folder, tmp_path)
+    read = read_report_text(spark, str(tmp_path / "*"))
+    # Text reading also ends a line at a carriage return, so compare without line endings.
+    expected = jobs.tsv_text_ingest(spark, folder).where(F.col("batch_file").isin(files)).drop("batch_file", "line_no")
+    got = read.drop("batch_file")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_delimited_files_round_trip(spark, data_root, tmp_path):
+    from panelcast.sources.reports import read_delimited_files
+
+    folder = os.path.join(data_root, "sf0.001")
+    files, lines = _write_text_files(spark, folder, tmp_path)
+    read = read_delimited_files(spark, str(tmp_path / "*")).drop("batch_file")
+    expected = jobs.csv_reader_ingest(spark, folder).where(F.col("batch_file").isin(files)).drop(
+        "batch_file", "line_no")
+    assert Counter(map(tuple, read.collect())) == Counter(map(tuple, expected.collect()))
