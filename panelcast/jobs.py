@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import quality, rollups
 from panelcast.operators.clean import drop_sparse_columns, map_text_columns, sentinel_to_null
-from panelcast.operators.corrections import apply_corrections, typed_corrections
+from panelcast.operators.corrections import (
+    TYPED_COLUMNS,
+    apply_corrections,
+    merge_corrections,
+    seed_typed_table,
+    typed_corrections,
+)
 from panelcast.operators.exclusion import zero_play_devices as zero_play_keys
 from panelcast.operators.series import history_arrays, rolling_mean
 from panelcast.plans import evaluation, features, model, multistep, refresh
@@ -194,7 +200,9 @@ def ingest_lines(lines: DataFrame, out: str) -> dict[str, int]:
 def ingest_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed report lines of the delivered files, malformed lines set aside."""
     out = work_folder(spark, "ingest")
-    ingest_lines(report_lines(spark, folder), out)
+    counts = ingest_lines(report_lines(spark, folder), out)
+    spark.createDataFrame(sorted(counts.items()), "kind string, lines bigint").write.parquet(
+        os.path.join(out, "line_counts"))
     return spark.read.parquet(os.path.join(out, "reports"))
 
 
@@ -205,7 +213,12 @@ def partitioned_panel_write(spark: SparkSession, folder: str) -> DataFrame:
     written data.  The result counts the stored rows per partition.
     """
     out = work_folder(spark, "panel")
-    write_by_date(typed_reports(spark, folder), out)
+    typed = typed_reports(spark, folder)
+    write_by_date(typed, out)
+    # Loading the last week again replaces exactly those dates and leaves the others alone.
+    last = typed.agg(F.max("record_date")).first()[0]
+    if last is not None:
+        write_by_date(typed.where(F.col("record_date") > last - 7), out)
     return spark.read.parquet(out).groupBy("record_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -221,7 +234,21 @@ def write_by_date(typed: DataFrame, path: str) -> None:
 
 
 def apply_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed feed with corrections merged in."""
+    """Upsert the corrections into a stored typed report table and return the table.
+
+    The typed feed is stored partitioned by device bucket, the corrections are
+    merged in, and merged a second time to show that a rerun changes nothing.
+    """
+    corrections = typed_corrections(read_table(spark, folder, "report_corrections"))
+    table = os.path.join(work_folder(spark, "typed_reports"), "table")
+    seed_typed_table(typed_reports(spark, folder), table)
+    for attempt in ("first", "rerun"):
+        merge_corrections(spark, table, corrections, os.path.join(table + "_staging", attempt))
+    return spark.read.parquet(table).select(*TYPED_COLUMNS, "correction_id")
+
+
+def merged_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed feed with corrections merged in, as one lazy plan."""
     corrections = typed_corrections(read_table(spark, folder, "report_corrections"))
     return apply_corrections(typed_reports(spark, folder), corrections)
 
@@ -524,4 +551,4 @@ def refresh_features_for_late_reports(spark: SparkSession, folder: str, since: s
 
 def full_rebuild_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The training matrix of the feed with every correction merged in."""
-    return refresh.matrix_of(apply_report_corrections(spark, folder))
+    return refresh.matrix_of(merged_reports(spark, folder))
