@@ -2,13 +2,16 @@
 
 Long plans (the feature matrix feeds several model fits) are cut with
 ``DataFrame.checkpoint``, which writes to the folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session; nothing here
-invents a machine-local folder.
+``spark.checkpoint.dir``.  The setting is read from the session.  Only a
+single-machine session (``local`` master) that names no folder gets a fresh
+scratch folder of its own; a cluster session without the setting fails rather
+than write to one machine's disk.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +22,7 @@ BUCKETS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when unset."""
+    """The shared checkpoint folder of the session, or None when a cluster session names none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -28,6 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
+        return sc.getCheckpointDir()
     return None
 
 
