@@ -1,17 +1,12 @@
 """Lineage cuts and work folders on the cluster's shared storage.
 
-Long plans (the feature matrix feeds several model fits) are cut with
-``DataFrame.checkpoint``, which writes to the folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session.  Only a
-single-machine session (``local`` master) that names no folder gets a fresh
-scratch folder of its own; a cluster session without the setting fails rather
-than write to one machine's disk.
+Intermediate tables are written below the folder that the cluster names in
+``spark.checkpoint.dir``; a session that names none uses a folder below its
+warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,40 +16,34 @@ from pyspark.sql import functions as F
 BUCKETS = 64
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when a cluster session names none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
-        return sc.getCheckpointDir()
-    return None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the driver and all executors reach."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path below the shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder path below the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded plan.
+    """Materialise ``df`` as a reliable checkpoint, which survives the loss of executors."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
-    A reliable checkpoint survives the loss of executors, unlike caching; when
-    the session has no checkpoint folder, the plan is persisted to memory and
-    disk instead.
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own in the shared folder and read it back.
+
+    Like :func:`cut_lineage`, and Spark then also knows the table's size and
+    broadcasts it in joins exactly when it is small.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def device_bucket(key: str = "device_id", buckets: int = BUCKETS) -> Column:
