@@ -103,6 +103,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
         F.col("n_hit").isNotNull().alias("contaminated"))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no window of any benchmark item, with all their columns."""
+    _, matches = contained_windows(docs, stored(item_windows(benchmark, size), "item-windows"), size)
+    found = stored(matches.select(F.struct("doc_id", "text_hash").alias("key")).distinct(), "contaminated")
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("row"))
+    return keyed.join(found, "key", "left_anti").select("row.*")
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in all documents of a folder of tables."""
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

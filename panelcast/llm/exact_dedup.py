@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from panelcast.llm.joins import rows_with_keys
 from panelcast.sources.reports import read_table
 from panelcast.storage import stored
 
@@ -99,13 +99,9 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 def without_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows of ``docs`` whose text is kept, with all their columns; one row for each distinct text."""
-    kept = exact_copies(docs, block_chars).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256"))
-    keyed = docs.withColumn("_sha256", F.sha2(normalised(F.col("text")), 256))
-    same = keyed["doc_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_sha256"] == kept["_kept_sha256"])
-    first = Window.partitionBy("doc_id", "_sha256").orderBy("doc_id")
-    return (keyed.join(kept, same, "left_semi")
-            .withColumn("_copy", F.row_number().over(first)).where("_copy = 1").select(*docs.columns))
+    kept = exact_copies(docs, block_chars).where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    key = F.struct("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
+    return rows_with_keys(docs, key, kept)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,8 +105,9 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, share: fl
     """The mix itself: a row of ``docs`` for each time it is taken, cut short where only a part is."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     mix = taken_words(sized, weights, share, max_epochs, seed).where("taken > 0")
-    copies = mix.select("row", "size", (F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))))
-                                        * -F.col("size") + F.col("taken")).alias("left"))
+    passes = F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))
+    copies = mix.select("row", "size", F.explode(F.transform(
+        passes, lambda i: F.col("taken") - i * F.col("size"))).alias("left"))
     text = F.when(F.col("left") >= F.col("size"), F.col("row.text")).otherwise(
         first_words(F.col("row.text"), F.col("left")))
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")

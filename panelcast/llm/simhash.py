@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import component_roots
+from panelcast.llm.joins import rows_with_keys
 from panelcast.sources.reports import read_table
 from panelcast.storage import stored
 
@@ -58,14 +59,14 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, print`` of every row of ``docs``."""
+    """``doc_id, text_hash, print`` of every row of ``docs``."""
 
     @F.pandas_udf("long")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(text, words) for text in batch], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("print"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), of("text").alias("print"))
 
 
 def close_links(prints: DataFrame) -> DataFrame:
@@ -91,6 +92,16 @@ def close_links(prints: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).distinct()
 
 
+def copy_groups(prints: DataFrame) -> DataFrame:
+    """``prints`` with their group's ``root``, a fingerprint, and its smallest id, ``component_id``."""
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    roots = component_roots(close_links(firsts.select("print")))
+    rooted = firsts.join(roots, firsts["print"] == roots["node"], "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(lowest, "root").select("print", "root", "component_id"), "print")
+
+
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
@@ -100,17 +111,19 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     and are reported, but never name a component that has another id.  An empty
     table gives an empty result.
     """
-    prints = stored(fingerprints(docs, words), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(close_links(firsts.select("print")))
-    rooted = firsts.join(roots, firsts["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(lowest, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return copy_groups(stored(fingerprints(docs, words), "fingerprints")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, with all its columns: that with the smallest id."""
+    groups = copy_groups(stored(fingerprints(docs, words), "fingerprints"))
+    # False sorts before true, so a row without an id stays only when its group has no other.
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")).alias("first")
+    kept = groups.groupBy("root").agg(first).select(F.struct("first.doc_id", "first.text_hash").alias("key"))
+    return rows_with_keys(docs, F.struct("doc_id", F.xxhash64("text").alias("text_hash")), kept)
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents of a folder of tables."""
     return near_copies(read_table(spark, folder, "documents"))
