@@ -42,12 +42,12 @@ def text_names(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     with the same id and text may come out as one row.
     """
     texts = docs.select("doc_id", normalised(F.col("text")).alias("norm"))
-    blocks = stored(texts.select(
+    # Texts are cut twice, to name blocks and to use the names: that is cheaper than to store them once more.
+    blocks = texts.select(
         "doc_id",
         F.sha2("norm", 256).alias("text_sha256"),
         F.regexp_extract_all("norm", F.lit("(?s)^$|.{1,%d}" % block_chars), F.lit(0)).alias("blocks"),
-    ).select("doc_id", "text_sha256", F.size("blocks").alias("width"), F.posexplode("blocks").alias("pos", "block")),
-        "blocks")
+    ).select("doc_id", "text_sha256", F.size("blocks").alias("width"), F.posexplode("blocks").alias("pos", "block"))
     parts = stored(
         blocks.join(named(blocks, "block"), "block").select(
             "doc_id", "text_sha256", "width", "pos", "name", F.lit(1).alias("times")),
