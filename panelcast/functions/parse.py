@@ -17,7 +17,7 @@ from panelcast.schema import MISSING_TEXTS
 # Characters stripped from both ends of a field before casting: U+0000 to U+0020.
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 # An optional sign, then digits, or digits, a dot and digits (either run may be empty).
-_NUMBER_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)\z"
 
 
 def _col(c: str | Column) -> Column:

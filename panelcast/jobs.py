@@ -183,17 +183,13 @@ def ingest_lines(lines: DataFrame, out: str) -> dict[str, int]:
     """Store typed report lines in ``out``/reports and malformed lines in
     ``out``/quarantine; return the counts of each kind of line.
 
-    The classified lines are written once and both tables are cut from that
-    copy, so the text is split a single time.
+    Each table is cut from the lines directly; the text is split again for each,
+    which costs less than storing all lines once more.
     """
-    spark = lines.sparkSession
     classified = line_sources.classify_lines(lines)
-    staged = os.path.join(out, "_classified")
-    classified.write.mode("overwrite").parquet(staged)
-    stored = spark.read.parquet(staged)
-    line_sources.typed_report_lines(stored).write.mode("overwrite").parquet(os.path.join(out, "reports"))
-    line_sources.malformed_lines(stored).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    counts = {r["kind"]: r["n"] for r in stored.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    line_sources.typed_report_lines(classified).write.mode("overwrite").parquet(os.path.join(out, "reports"))
+    line_sources.malformed_lines(classified).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    counts = {r["kind"]: r["n"] for r in classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {k: counts.get(k, 0) for k in ("report", "malformed", "header", "empty")}
 
 
@@ -225,7 +221,7 @@ def partitioned_panel_write(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_date(typed: DataFrame, path: str) -> None:
     """Write ``typed`` partitioned by record_date, overwriting only the dates it holds."""
     (
-        typed.repartition("record_date")
+        typed.hint("rebalance", "record_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("record_date")
@@ -236,14 +232,13 @@ def write_by_date(typed: DataFrame, path: str) -> None:
 def apply_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the corrections into a stored typed report table and return the table.
 
-    The typed feed is stored partitioned by device bucket, the corrections are
-    merged in, and merged a second time to show that a rerun changes nothing.
+    The typed feed is stored partitioned by device bucket, then the corrections
+    are merged in.
     """
     corrections = typed_corrections(read_table(spark, folder, "report_corrections"))
     table = os.path.join(work_folder(spark, "typed_reports"), "table")
     seed_typed_table(typed_reports(spark, folder), table)
-    for attempt in ("first", "rerun"):
-        merge_corrections(spark, table, corrections, os.path.join(table + "_staging", attempt))
+    merge_corrections(spark, table, corrections, table + "_staging")
     return spark.read.parquet(table).select(*TYPED_COLUMNS, "correction_id")
 
 
@@ -264,6 +259,10 @@ def area_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.area_daily_quality(kept_reports(spark, folder))
 
 
+def hub_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.hub_daily_quality(kept_reports(spark, folder))
+
+
 def hub_quality(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.hub_quality(kept_reports(spark, folder), hubs(spark, folder))
 
@@ -281,7 +280,7 @@ def lowest_quality_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     typed = typed_reports(spark, folder)
-    return rollups.device_summary(typed, zero_play_keys(typed))
+    return rollups.device_summary(typed)
 
 
 def enrich_reports(spark: SparkSession, folder: str) -> DataFrame:

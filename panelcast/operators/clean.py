@@ -40,9 +40,11 @@ def lenient_int_cast(df: DataFrame, fields: Sequence[str] = INT_FIELDS) -> DataF
 def type_reports(raw: DataFrame) -> DataFrame:
     """The typed reports: missing-value texts to null, then the lenient integer cast.
 
-    One row per input row, in the column order of the input.
+    One row per input row, in the column order of the input.  Arrival times keep
+    their clock reading in the session's time zone.
     """
-    return lenient_int_cast(sentinel_to_null(raw))
+    typed = lenient_int_cast(sentinel_to_null(raw))
+    return typed.withColumn("received_at", F.col("received_at").cast("timestamp")) if "received_at" in raw.columns else typed
 
 
 def map_text_columns(

@@ -78,7 +78,7 @@ def late_summary(typed: DataFrame) -> DataFrame:
     ends) and max_delay_hours, the largest delay after the end of the record day."""
     day = yyyymmdd_to_date("record_date")
     due = F.date_add(day, 1).cast("timestamp_ntz")
-    delay_us = F.timestamp_diff("MICROSECOND", due, F.col("received_at"))
+    delay_us = F.timestamp_diff("MICROSECOND", due, F.col("received_at").cast("timestamp_ntz"))
     rows = typed.where(day.isNotNull()).select("record_date", (delay_us / F.lit(3_600_000_000.0)).alias("_h"))
     return rows.groupBy("record_date").agg(
         F.count(F.lit(1)).alias("reports"),

@@ -71,13 +71,18 @@ def area_daily_quality(kept: DataFrame) -> DataFrame:
     return quality_by(kept.where(F.col("record_date").isNotNull()), ["area_code", "record_date"])
 
 
+def hub_daily_quality(kept: DataFrame) -> DataFrame:
+    """Share per typed parent_id (null, no hub, its own group) and non-null record_date."""
+    return quality_by(kept.where(F.col("record_date").isNotNull()), ["parent_id", "record_date"])
+
+
 def hub_quality(kept: DataFrame, hubs: DataFrame) -> DataFrame:
     """Share per typed parent_id over the whole span, with the hub's name and uplink."""
     per_hub = quality_by(kept, ["parent_id"])
     hub = hubs.select(
-        F.col("parent_id").cast("int").alias("_hub"), F.col("parent_name").alias("hub_name"), "uplink_gbps"
+        F.col("parent_id").alias("_hub"), F.col("parent_name").alias("hub_name"), "uplink_gbps"
     )
-    joined = per_hub.join(hub, per_hub["parent_id"] == hub["_hub"], "left")
+    joined = per_hub.join(hub, per_hub["parent_id"].cast("bigint") == hub["_hub"], "left")
     return joined.select(
         "parent_id", "hub_name", "uplink_gbps", "devices", "reports", "viewers", "good_viewers", "good_share"
     )
@@ -100,7 +105,7 @@ def lowest_mean_rate(rates: DataFrame, n: int = 20, min_records: int = WINDOW +
     top = per_device.orderBy(F.col("mean_good_rate").asc(), F.col(KEY).asc()).limit(n)
     return top.select(
         F.row_number().over(_rank_window("mean_good_rate", ascending=True)).cast("int").alias("rank"),
-        KEY, "records", "mean_good_rate",
+        KEY, "mean_good_rate", "records",
     )
 
 
@@ -111,12 +116,11 @@ def _rank_window(metric: str, ascending: bool):
     return Window.orderBy(order, F.col(KEY).asc())
 
 
-def device_summary(typed: DataFrame, excluded: DataFrame, window: int = WINDOW) -> DataFrame:
+def device_summary(typed: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per non-null device: records, first/last date, excluded, good-rate statistics, examples.
 
     The exclusion flag comes from a zero-viewer count in the same aggregate,
-    so the profile needs one shuffle; ``excluded`` is accepted for callers that
-    already hold the excluded key list and is used only when given.
+    so the profile needs one shuffle.
     """
     rate = F.when(
         F.col("good_count").isNotNull() & F.col("play_users").isNotNull() & (F.col("play_users") != 0),
@@ -153,7 +157,7 @@ def enrich_with_registry(kept: DataFrame, registry: DataFrame, hubs: DataFrame)
     hub = hubs.select(F.col("parent_id").alias("_hub"), F.col("uplink_gbps").alias("hub_uplink_gbps"))
     rows = kept.select(KEY, "record_date", "received_at", "play_users", "good_count")
     with_reg = rows.join(reg, KEY, "left")
-    return with_reg.join(F.broadcast(hub), with_reg["hub_id"] == hub["_hub"], "left").drop("_hub")
+    return with_reg.join(hub, with_reg["hub_id"] == hub["_hub"], "left").drop("_hub")
 
 
 def approx_distinct_devices(typed: DataFrame, rsd: float = 0.01) -> DataFrame:

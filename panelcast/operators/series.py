@@ -3,11 +3,10 @@
 A device's history is its rows in record order.  One device may hold a large
 share of all rows, so nothing here sends a whole device to one task:
 
-* :func:`number_records` range-partitions rows on (key, order columns), which
-  splits a heavy key across many partitions in order, numbers rows within each
-  (partition, key) run, and adds the rows of the same key held by earlier
-  partitions.  That carry table has one row per partition, so broadcasting it
-  is bounded by the partition count, not by the data.
+* :func:`number_records` groups rows by key and the first two order columns,
+  numbers them within their group, and adds the rows in the key's earlier
+  groups.  Only the group counts of a key come together, so a heavy key's rows
+  spread over as many tasks as it has dates and viewer counts.
 * :func:`frames` cuts windows of consecutive records.  Records are grouped in
   blocks of consecutive positions; each block also receives the last few
   records of the block before it, so every group is bounded by
@@ -23,67 +22,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.schema import TIEBREAK_FIELDS
-from panelcast.storage import cut_lineage
 
 # Record order within a device: the date, then the counts, nulls first.
 RECORD_ORDER = ["record_date"] + TIEBREAK_FIELDS
 
 
-def _ordering(key: str, order: Sequence[str]) -> list[Column]:
-    return [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-
-
 def number_records(
     df: DataFrame,
     key: str = "device_id",
     order: Sequence[str] = RECORD_ORDER,
     seq: str = "seq",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``seq``, numbering each key's rows 1..n in ``order`` (nulls first).
 
     Rows equal in the key and every order column are interchangeable and get
-    consecutive numbers in some order.  ``partitions`` defaults to the
-    session's shuffle partition count.
+    consecutive numbers in some order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = _ordering(key, order)
-    # The range boundaries come from a sample seeded by the plan's RDD ids, so
-    # two executions of the same plan may cut differently.  The per-partition
-    # ends and the rows below must see the same cut, so the range-partitioned,
-    # locally numbered rows are materialised once and both read that copy.  The
-    # input is materialised as well, so the sampling pass rereads narrow stored
-    # rows instead of recomputing the typed and filtered input.
-    stored = cut_lineage(df)
-    ranged = stored.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
-    local = cut_lineage(ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*sort_cols))
-    ))
-    # Per partition: its first key, and its last key with that key's row count.
-    ends = local.groupBy("_part").agg(
-        F.min(key).alias("_first"),
-        F.max(F.struct(F.col(key).alias("k"), F.col("_local").alias("n"))).alias("_tail"),
-    )
-    by_tail = Window.partitionBy("_tail.k").orderBy("_part")
-    in_order = Window.orderBy("_part")
-    carry = (
-        ends.withColumn("_held", F.sum("_tail.n").over(by_tail))
-        .select(
-            "_part",
-            "_first",
-            F.when(F.lag("_tail.k").over(in_order) == F.col("_first"), F.lag("_held").over(in_order))
-            .otherwise(F.lit(0))
-            .alias("_carry"),
-        )
-    )
-    numbered = local.join(F.broadcast(carry), "_part").withColumn(
-        seq,
-        (
-            F.col("_local") + F.when(F.col(key) == F.col("_first"), F.col("_carry")).otherwise(F.lit(0))
-        ).cast("int"),
-    )
-    return numbered.drop("_part", "_local", "_first", "_carry")
+    lead, rest = order[:2], order[2:]
+    # A struct is never null, and its null fields are equal and sort first.
+    grouped = df.withColumn("_group", F.struct(key, *lead))
+    before = Window.partitionBy(f"_group.{key}").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_group", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_group").orderBy(*[F.col(c).asc_nulls_first() for c in rest or lead])
+    numbered = grouped.join(starts, "_group").withColumn(
+        seq, (F.col("_before") + F.row_number().over(within)).cast("int"))
+    return numbered.drop("_group", "_before")
 
 
 def frames(

@@ -28,7 +28,7 @@ def read_device_reports(spark: SparkSession, path: str) -> DataFrame:
 def strip_line_ending(line: str | Column) -> Column:
     """The line without a carriage return that ends it."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

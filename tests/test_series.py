@@ -23,7 +23,7 @@ def _panel(spark):
 
 def test_numbering_is_consecutive_and_ordered(spark):
     df = _panel(spark)
-    numbered = number_records(df, order=["record_date", "play_users", "v"], partitions=7)
+    numbered = number_records(df.repartition(7), order=["record_date", "play_users", "v"])
     got = {}
     for r in numbered.collect():
         got.setdefault(r["device_id"], []).append((r["seq"], r["record_date"], r["play_users"], r["v"]))
@@ -38,7 +38,7 @@ def test_numbering_is_consecutive_and_ordered(spark):
 
 def test_frames_match_brute_force(spark):
     df = _panel(spark)
-    numbered = number_records(df, order=["record_date", "play_users", "v"], partitions=5)
+    numbered = number_records(df.repartition(5), order=["record_date", "play_users", "v"])
     out = frames(numbered, ["v"], 4, min_seq=1, block=8, carry=())
     hist = {}
     for r in numbered.collect():
@@ -54,7 +54,7 @@ def test_frames_match_brute_force(spark):
 
 def test_history_arrays_keep_order(spark):
     df = _panel(spark)
-    numbered = number_records(df, order=["record_date", "play_users", "v"], partitions=3)
+    numbered = number_records(df.repartition(3), order=["record_date", "play_users", "v"])
     arrays = history_arrays(numbered, "v", chunk=50)
     by_seq = {}
     for r in numbered.collect():
@@ -65,13 +65,13 @@ def test_history_arrays_keep_order(spark):
     assert arrays.where(F.col("device_id") == "HEAVY").first()["records"] == 900
 
 
-def test_numbering_is_reproducible_beyond_the_range_sample(spark):
-    # Made-up panel far larger than the range partitioner's sample, with a heavy device.
+def test_numbering_does_not_depend_on_partitions(spark):
+    # Made-up panel with a heavy device.
     rng = random.Random(11)
     rows = [("HEAVY" if i % 3 else f"d{i % 97}", 20240301 + rng.randint(0, 60), rng.randint(0, 5), float(i))
             for i in range(6000)]
     df = spark.createDataFrame(rows, "device_id string, record_date int, play_users int, v double")
     order = ["record_date", "play_users", "v"]
-    first = number_records(df, order=order, partitions=9).select("device_id", "seq", "v")
-    second = number_records(df, order=order, partitions=9).select("device_id", "seq", "v")
+    first = number_records(df.repartition(9), order=order).select("device_id", "seq", "v")
+    second = number_records(df.repartition(4), order=order).select("device_id", "seq", "v")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
