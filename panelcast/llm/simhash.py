@@ -75,6 +75,9 @@ def close_links(prints: DataFrame) -> DataFrame:
     Every link joins values within two bits, and any two such values are linked
     directly or through others that are as close.
     """
+    # Each value becomes 64 entries: spread the few bytes before they grow.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(parts)
     half = "shiftrightunsigned(print, IF(bit < 32, 0, 32)) & 4294967295L"
     entries = prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
         "print", F.expr(f"({half} & ~shiftleft(1L, bit % 32)) | shiftleft(CAST(bit AS BIGINT), 32)").alias("entry"))
