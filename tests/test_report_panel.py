@@ -56,9 +56,9 @@ def test_windows_and_complete_examples(spark, folder):
     assert per_device(matrix) == {
         "exact8": 1, "long10": 3, "gap": 1, "null_first": 1, "null_label": 1, "cov_last": 1, "null_users": 1}
     row = matrix.where("device_id = 'exact8'").first()
-    expected = {"good_rate_1": 0.81, "good_rate_7": 0.87, "good_count_1": 81, "loss_rate_1": 0.02,
-                "good_switch_rate_1": 0.8001, "good_live_switch_rate_1": 0.7501, "label": 0.88}
-    assert {name: row[name] for name in expected} == pytest.approx(expected, abs=2e-4)
+    found = [row["good_rate_1"], row["good_rate_7"], row["label"],
+             *[row[f"{name}_lags"][0] for name in ("good_count", "loss_rate", "good_switch_rate", "good_live_switch_rate")]]
+    assert found == pytest.approx([0.81, 0.87, 0.88, 81, 0.02, 0.8001, 0.7501])
 
 
 def test_numbering_neither_stores_nor_range_partitions_rows(spark, folder):
