@@ -121,7 +121,7 @@ def quarantined_reports(spark: SparkSession, folder: str) -> DataFrame:
     clean, bad = quality.split_quarantine(typed_reports(spark, folder))
     out = work_folder(spark, "quarantine")
     clean.write.mode("overwrite").parquet(os.path.join(out, "clean"))
-    bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    bad.write.parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 
@@ -181,14 +181,14 @@ def csv_reader_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_lines(lines: DataFrame, out: str) -> dict[str, int]:
     """Store typed report lines in ``out``/reports and malformed lines in
-    ``out``/quarantine; return the counts of each kind of line.
+    ``out``/quarantine, which must be new; return the counts of each kind of line.
 
     Each table is cut from the lines directly; the text is split again for each,
     which costs less than storing all lines once more.
     """
     classified = line_sources.classify_lines(lines)
-    line_sources.typed_report_lines(classified).write.mode("overwrite").parquet(os.path.join(out, "reports"))
-    line_sources.malformed_lines(classified).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    line_sources.typed_report_lines(classified).write.parquet(os.path.join(out, "reports"))
+    line_sources.malformed_lines(classified).write.parquet(os.path.join(out, "quarantine"))
     counts = {r["kind"]: r["n"] for r in classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {k: counts.get(k, 0) for k in ("report", "malformed", "header", "empty")}
 
@@ -462,6 +462,9 @@ def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.rolling_origin(cut_lineage(training_matrix(spark, folder)))
 
 
+FORECAST_COLUMNS = "train_examples bigint, test_examples bigint, mae double, mse double"
+
+
 def forecast_quality(spark: SparkSession, folder: str, seed: int = features.HOLDOUT_SEED,
                      out: str | None = None) -> DataFrame:
     """End to end: feed -> matrix -> split -> one-tree model (saved) -> holdout errors.
@@ -471,15 +474,42 @@ def forecast_quality(spark: SparkSession, folder: str, seed: int = features.HOLD
     fresh folder under the shared checkpoint folder).
     """
     null_profile(spark, folder).show(truncate=False)
-    split = cut_lineage(features.holdout_split(training_matrix(spark, folder), seed))
-    path = os.path.join(out or work_folder(spark, "forecast"), "model")
-    fitted, train = train_and_save(split, path)
+    found = train_and_judge(typed_reports(spark, folder), seed, out or work_folder(spark, "forecast"))
+    return spark.createDataFrame([found], FORECAST_COLUMNS)
+
+
+def train_and_judge(typed: DataFrame, seed: int, out: str) -> tuple:
+    """Train a model on ``typed`` reports, save it as ``out``/model and return the values of FORECAST_COLUMNS.
+
+    Without training examples there is no model, and without examples on either side there are no errors.
+    """
+    matrix = features.training_matrix_from_kept(features.kept_reports(typed))
+    split = cut_lineage(features.holdout_split(matrix, seed))
+    sides = {r["side"]: r["count"] for r in split.groupBy("side").count().collect()}
+    if not sides.get("train"):
+        return 0, sides.get("test", 0), None, None
+    fitted, _ = train_and_save(split, os.path.join(out, "model"))
     err = model.errors(model.score(fitted, split.where(F.col("side") == "test"), ())).first()
-    n_train = train.count()
+    return sides["train"], err["examples"], err["mae"], err["mse"]
+
+
+def forecast_from_files(spark: SparkSession, folder: str, seed: int = features.HOLDOUT_SEED,
+                        out: str | None = None) -> DataFrame:
+    """End to end from a folder of tab-separated report files: typed reports, saved model, holdout errors.
+
+    ``out`` (by default a fresh folder under the shared checkpoint folder) gets
+    the tables ``reports`` and ``quarantine`` and the ``model``.  The null
+    profile of the raw fields is shown on the way.
+    """
+    out = out or work_folder(spark, "forecast")
+    lines = line_sources.read_lines(spark, folder)
+    counts = ingest_lines(lines, out)
+    raw = line_sources.classify_lines(lines).where(F.col("kind") == "report").select(*REPORT_FIELDS)
+    quality.null_counts(sentinel_to_null(raw), REPORT_FIELDS).show(truncate=False)
+    found = train_and_judge(spark.read.parquet(os.path.join(out, "reports")), seed, out)
     return spark.createDataFrame(
-        [(n_train, err["examples"], err["mae"], err["mse"])],
-        "train_examples bigint, test_examples bigint, mae double, mse double",
-    )
+        [(lines.select("batch_file").distinct().count(), counts["report"], counts["malformed"], *found)],
+        f"files bigint, reports bigint, quarantined bigint, {FORECAST_COLUMNS}")
 
 
 def latest_feature_rows(kept: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -9,7 +9,7 @@ and typing run in one narrow stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.clean import type_reports
@@ -20,6 +20,18 @@ LINE_KEYS = ["batch_file", "line_no"]
 HEADER_FIRST_FIELD = "device_id"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files below ``folder``, which only line feeds end.
+
+    ``batch_file`` is the whole path, as files of different folders may share a
+    name.  A text file doesn't number its lines, so ``line_no`` is null.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return text.select(
+        F.col("_metadata.file_path").alias("batch_file"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"))
+
+
 def ragged_lines(lines: DataFrame, fields: int = len(REPORT_FIELDS)) -> DataFrame:
     """Non-empty lines whose tab-separated field count is not ``fields``."""
     text = strip_line_ending("line")
