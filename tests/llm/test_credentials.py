@@ -47,3 +47,10 @@ def test_weak_parts_need_a_complement_close_by(spark):
     assert "https://store.test/a?b" in linked[14]
     assert linked[16] == ["ftp://files.test"]
     assert secret_spans(documents(spark, [])).count() == 0
+
+
+def test_key_right_after_its_name(spark):
+    texts = [f"aws_access_key_id={ACCESS}\n{name}={KEY}\n" for name in ("aws_secret_access_key", "SecretAccessKey", "secret_key")]
+    found = secret_spans(documents(spark, list(enumerate([*texts, f"secret_key={KEY}"])))).collect()
+    linked = {row["doc_id"]: [(s["start"], s["end"]) for s in row["linked"]] for row in found}
+    assert linked == {i: [(text.index(KEY), text.index(KEY) + 40)] for i, text in enumerate(texts)} | {3: []}
