@@ -56,16 +56,18 @@ def _ranked(kind: str) -> Column:
 def linked_parts(scanned: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     """``doc_id, text_hash, linked``: the weak spans that have a complementary part within ``scope`` characters.
 
-    Positions are cut into cells of ``scope`` characters, and strong parts are
-    entered in their neighbours too.  Spans of a kind don't overlap, so a cell
-    holds few parts however many the text has.
+    Positions are cut into cells of ``scope`` characters.  Weak parts are entered
+    in the cells of both their ends, as a strong part may follow a long one, and
+    strong parts in their neighbours too.  Spans of a kind don't overlap, so a
+    cell holds few parts however many the text has.
     """
     key = ["doc_id", "text_hash"]
     found = []
     for weak, strong_kinds in COMPLEMENTS.items():
         parts = scanned.where(F.size(weak) > 0)
         ones = parts.select(*key, F.explode(_ranked(weak)).alias("part")).withColumn(
-            "cell", F.floor(F.col("part.start") / scope))
+            "cell", F.explode(F.array_distinct(F.array(F.floor(F.col("part.start") / scope),
+                                                       F.floor(F.col("part.end") / scope)))))
         others = parts.select(*key, F.explode(F.concat(*strong_kinds)).alias("other")).withColumn(
             "cell", F.explode(F.sequence(F.floor(F.col("other.start") / scope) - 1,
                                          F.floor(F.col("other.end") / scope) + 1)))

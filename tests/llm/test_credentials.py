@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from random import Random
 
-from panelcast.llm.credentials import secret_spans
+from panelcast.llm.credentials import COMPLEMENTS, SCOPE_CHARS, secret_spans
 from tests.llm.tables import documents
 
 ACCESS = "AKIA" + "ABCDEFGH12345678"
@@ -54,3 +55,27 @@ def test_key_right_after_its_name(spark):
     found = secret_spans(documents(spark, list(enumerate([*texts, f"secret_key={KEY}"])))).collect()
     linked = {row["doc_id"]: [(s["start"], s["end"]) for s in row["linked"]] for row in found}
     assert linked == {i: [(text.index(KEY), text.index(KEY) + 40)] for i, text in enumerate(texts)} | {3: []}
+
+
+def test_long_parts_equal_comparison_of_all_parts(spark):
+    """Service addresses and keys at chosen and at random distances before and after stronger parts."""
+    def address(size):
+        return "https://".ljust(size, "a")
+
+    random = Random(3)
+    texts = [" " * 300 + address(490) + " " * 10 + ACCESS, " " * 361 + KEY + " " * 399 + ACCESS]
+    for _ in range(60):
+        parts = [address(random.randrange(20, 1500)), KEY, random.choice([ACCESS, "token=" + "z" * random.randrange(6, 900)])]
+        random.shuffle(parts)
+        texts.append("".join(" " * random.randrange(1, 700) + part for part in parts))
+    found = secret_spans(documents(spark, list(enumerate(texts)))).collect()
+    patterns = {"key": KEY, "endpoint": "https://a+", "access": ACCESS, "assign": "token=z+"}
+    linked = 0
+    for row in found:
+        spans = {kind: [m.span() for m in re.finditer(p, texts[row["doc_id"]])] for kind, p in patterns.items()}
+        close = {weak for kind, strong in COMPLEMENTS.items() for weak in spans[kind] for other in strong
+                 for start, end in spans[other] if 0 <= max(weak[0] - end, start - weak[1]) <= SCOPE_CHARS}
+        assert {(s["start"], s["end"]) for s in row["linked"]} == close, row["doc_id"]
+        assert close or row["doc_id"] > 1
+        linked += len(close)
+    assert linked > 30
