@@ -40,20 +40,64 @@ _ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog
 _ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                          "footer form header menu nav navigation newsletter notice popup promo related reply replies "
                          "share sidebar social sponsored subscribe toolbar widget".split())
+# A class such as has-sidebar tells what is in an element, not what it is.
+_STATES = re.compile(r"(?<![^\s])(?:has|no|not|with|without|hide|show)[-_]\S+")
 
 
 class Block(NamedTuple):
-    """A run of text, the path of the container it belongs to, and how many of its characters are links."""
+    """A run of text, the path of its container, its linked characters, and its aside."""
 
     path: str
     text: str
     linked: int
+    aside: int
 
+    @property
+    def weight(self) -> int:
+        return max(0, len(self.text) - 2 * self.linked)
 
-def _names(attributes: str) -> list[str]:
-    """The words of an element's class, id and role, without numbers."""
-    found = " ".join("".join(match) for match in _NAMES.findall(attributes)) if attributes else ""
-    return re.findall(r"[a-z]+", found.lower())
+
+class Aside:
+    """An element that is left out unless it turns out to enclose the article; number 0 stands for the page."""
+
+    def __init__(self, parent: int, tag: str, never: bool, depth: int):
+        self.parent, self.tag, self.never, self.depth = parent, tag, never, depth
+        self.titled, self.own, self.all = False, 0, 0
+
+
+def _names(attributes: str) -> tuple[list[str], bool]:
+    """The words of an element's class, id and role, without numbers, and whether they name something aside."""
+    if not attributes:
+        return [], False
+    found = " ".join("".join(match) for match in _NAMES.findall(attributes)).lower()
+    return re.findall(r"[a-z]+", found), not _ASIDE_NAMES.isdisjoint(re.findall(r"[a-z]+", _STATES.sub("", found)))
+
+
+def _enclosing(asides: list[Aside], blocks: list[Block]) -> set[int]:
+    """The page and those of its ``asides`` that enclose the article, such as a form around everything.
+
+    The article is in an aside if that has more text than the page outside of all
+    asides, and also has the title, an article element or, as a form, most of the
+    text; or if there is no other text, and then in an outer one rather than in its parts.
+    """
+    for block in blocks:
+        asides[block.aside].own += block.weight
+    for aside in reversed(asides):
+        aside.all += aside.own
+        if aside.parent >= 0:
+            asides[aside.parent].all += aside.all
+    page = asides[0]
+
+    def telling(aside: Aside) -> bool:
+        return aside.titled or aside.tag == "form" and 2 * aside.all > page.all
+
+    found = [(telling(aside), 0 if telling(aside) else -aside.depth, aside.own, -i) for i, aside in enumerate(asides)
+             if i and not aside.never and aside.own > page.own and (telling(aside) or not page.own)]
+    at, kept = -max(found)[-1] if found else 0, {0}
+    while at > 0:
+        kept.add(at)
+        at = asides[at].parent
+    return kept
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -61,8 +105,9 @@ def page_blocks(html: str | None) -> list[Block]:
     html = html or ""
     blocks: list[Block] = []
     pieces: list[str] = []
-    # Open elements: tag, the path of their container, whether that is settled, whether their text is left out.
-    stack = [("", "", False, False)]
+    asides = [Aside(-1, "", False, 0)]
+    # Open elements: tag, the path of their container, whether that is settled, the number of their aside.
+    stack = [("", "", False, 0)]
     linked = links = at = 0
 
     def finish() -> None:
@@ -70,12 +115,13 @@ def page_blocks(html: str | None) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                blocks.append(Block(stack[-1][1], text, linked))
+                _, path, _, aside = stack[-1]
+                blocks.append(Block(path, text, linked, aside))
             pieces.clear()
         linked = 0
 
     for markup in _MARKUP.finditer(html):
-        if markup.start() > at and not stack[-1][3]:
+        if markup.start() > at and not asides[stack[-1][3]].never:
             piece = unescape(html[at:markup.start()])
             pieces.append(piece)
             linked += len(piece) if links else 0
@@ -99,19 +145,24 @@ def page_blocks(html: str | None) -> list[Block]:
         if stack[-1][0] in _CLOSED_BY_BLOCKS and (stack[-1][0] == "p" or stack[-1][0] == tag):
             stack.pop()
         _, path, settled, aside = stack[-1]
-        names = _names(markup["attributes"])
+        names, named_aside = _names(markup["attributes"])
         # The page's own frame and its article are never aside, whatever they are called.
         frame = tag in ("html", "body", "main") or tag == "article" and "comment" not in names
-        aside = aside or not frame and (
-            tag in _ASIDE_TAGS and not (tag == "header" and settled) or not _ASIDE_NAMES.isdisjoint(names))
+        aside_tag = tag in _ASIDE_TAGS and not (tag == "header" and settled)
+        if not frame and (aside_tag or named_aside) and not asides[aside].never:
+            asides.append(Aside(aside, tag, aside_tag and tag != "form", asides[aside].depth + 1))
+            aside = len(asides) - 1
+        elif tag == "h1" or frame and tag in ("main", "article"):
+            asides[aside].titled = True
         if tag in _CONTAINERS and not settled:
             path = f"{path}>{'.'.join([tag, *names])}"
             settled = tag in ("main", "article")
         stack.append((tag, path, settled, aside))
-    if not stack[-1][3]:
+    if not asides[stack[-1][3]].never:
         pieces.append(unescape(html[at:]))
     finish()
-    return blocks
+    kept = _enclosing(asides, blocks)
+    return [block for block in blocks if block.aside in kept]
 
 
 def container_votes(blocks: list[Block]) -> dict[str, int]:

@@ -28,6 +28,16 @@ def test_odd_pages():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000, None) == "deep"
 
 
+def test_wrappers_named_after_their_parts():
+    inner = f"<nav>Home</nav><div class=text><h1>Flood</h1><p>{ARTICLE}</p></div><div class=sidebar>{ARTICLE * 9}</div>"
+    wanted = f"Flood\n{ARTICLE.strip()}"
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<div class='page no-comments'>", "</div>"),
+                       ("<div class=sidebar-right>", "</div>"), ("<form action=/page.aspx>", "</form>"),
+                       ("<form><div id=menu-page>", "</div></form>")):
+        for text in (inner, inner.replace("div class=text", "article"), inner.replace("h1", "h2")):
+            assert main_text(f"<body><p><a href=#text>Skip</a></p>{start}{text}{end}<footer>Imprint</footer>", None) == wanted, start
+
+
 def test_host_votes_overrule_a_page_with_little_text(spark):
     # The notice has no telling name, so only the other pages of the host show that it isn't the article.
     notice = "<div class='box'><p>" + "We changed our terms of use. " * 5 + "</p></div>"
