@@ -1,17 +1,17 @@
 """Main text of web pages by a vote on container paths.
 
-Pages of a host share templates.  Every page scores its containers by the text
-they hold outside of links, the hosts' pages vote on the containers' paths, and
-the main text is read from the path that won.  A page whose own menus or notices
-outweigh a short article is thereby read like its neighbours.
+Pages of a host share templates.  Every page votes for the containers that hold
+all its text outside of links, with what lies in them, and the main text is the
+innermost container that nearly all pages of the host voted for.  A page whose
+own menus or notices outweigh a short article is thereby read like its neighbours.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -42,12 +42,15 @@ _ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcru
                          "share sidebar social sponsored subscribe toolbar widget".split())
 # A class such as has-sidebar tells what is in an element, not what it is.
 _STATES = re.compile(r"(?<![^\s])(?:has|no|not|with|without|hide|show)[-_]\S+")
+# The share of a host's pages that has to vote for a container, and the levels of nesting that are voted on.
+AGREEMENT, LEVELS = 0.75, 100
 
 
 class Block(NamedTuple):
-    """A run of text, the path of its container, its linked characters, and its aside."""
+    """A run of text, the path of its container, whether that is an article, its linked characters, and its aside."""
 
     path: str
+    settled: bool
     text: str
     linked: int
     aside: int
@@ -115,8 +118,8 @@ def page_blocks(html: str | None) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                _, path, _, aside = stack[-1]
-                blocks.append(Block(path, text, linked, aside))
+                _, path, settled, aside = stack[-1]
+                blocks.append(Block(path, settled, text, linked, aside))
             pieces.clear()
         linked = 0
 
@@ -165,28 +168,33 @@ def page_blocks(html: str | None) -> list[Block]:
     return [block for block in blocks if block.aside in kept]
 
 
-def container_votes(blocks: list[Block]) -> dict[str, int]:
-    """Each container's share of the page's text outside of links, in thousandths."""
-    sizes: Counter[str] = Counter()
-    for block in blocks:
-        sizes[block.path] += max(0, len(block.text) - 2 * block.linked)
-    total = sum(sizes.values())
-    return {path: round(1000 * size / total) for path, size in sizes.items() if size}
+def full_containers(blocks: list[Block]) -> list[str]:
+    """The paths of the containers that hold all text outside of links, from the page inwards.
+
+    If most of the text is in articles, only these count.
+    """
+    counted = [block for block in blocks if block.weight] or blocks
+    articles = [block for block in counted if block.settled]
+    if articles and 2 * sum(block.weight for block in articles) >= sum(block.weight for block in counted):
+        counted = articles
+    steps = commonprefix([path.split(">") for path in {block.path for block in counted}])[:LEVELS]
+    return [">".join(steps[:i + 1]) for i in range(len(steps))]
 
 
 def main_text(html: str | None, winner: str | None) -> str:
-    """The blocks of the winning container, or of the page's own best one if it has no such container."""
+    """All blocks in the winning container, or in the page's own innermost full one if it has no such container."""
     blocks = page_blocks(html)
-    if not any(block.path == winner for block in blocks):
-        votes = container_votes(blocks)
-        winner = max(votes, key=lambda path: (votes[path], path), default=None)
-    return "\n".join(block.text for block in blocks if block.path == winner)
+
+    def within(path: str | None) -> list[str]:
+        return [] if path is None else [block.text for block in blocks if f"{block.path}>".startswith(f"{path}>")]
+
+    return "\n".join(within(winner) or within(next(reversed(full_containers(blocks)), None)))
 
 
-@F.pandas_udf(T.MapType(T.StringType(), T.IntegerType()))
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _votes(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in pages:
-        yield batch.map(lambda html: container_votes(page_blocks(html)), na_action=None)
+        yield batch.map(lambda html: full_containers(page_blocks(html)), na_action=None)
 
 
 @F.pandas_udf(T.StringType())
@@ -199,14 +207,16 @@ def extracted_pages(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id, url, text``.
 
     Null, empty and text-free pages have an empty text.  Pages without a host
-    have no neighbours and follow their own best container.  Equal votes go to
-    the path that sorts last; repeated rows are extracted alike.
+    have no neighbours and follow their own innermost full container.  Repeated
+    rows are extracted alike.
     """
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    votes = hosted.where("host != ''").select("host", F.explode(_votes("html")).alias("path", "share")).groupBy(
-        "host", "path").agg(F.sum("share").alias("votes"))
-    winners = stored(votes.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")).select(
-        "host", "best.path"), "host-containers")
+    votes = stored(hosted.where("host != ''").select("host", F.explode(_votes("html")).alias("path")).groupBy(
+        "host", "path").agg(F.count("*").alias("votes")), "container-votes")
+    # Every page with text votes for itself, path ''.  Containers with so many votes lie in each other.
+    voters = votes.where("path = ''").select("host", F.col("votes").alias("voters"))
+    agreed = votes.join(voters, "host").where(F.col("votes") >= AGREEMENT * F.col("voters"))
+    winners = stored(agreed.groupBy("host").agg(F.max_by("path", F.char_length("path")).alias("path")), "host-containers")
     return hosted.join(winners, "host", "left").select("page_id", "url", _main_text("html", "path").alias("text"))
 
 

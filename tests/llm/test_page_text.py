@@ -28,6 +28,12 @@ def test_odd_pages():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000, None) == "deep"
 
 
+def test_all_parts_of_an_article_without_article_element():
+    body = (f"<h1>Flood</h1><div class=intro>In short.</div><div class=body><p>{ARTICLE}</p><div>More.</div></div>"
+            "<table><tr><td>Level</td><td>7 m</td></tr></table>")
+    assert main_text(page(body), None) == f"Flood\nIn short.\n{ARTICLE.strip()}\nMore.\nLevel\n7 m"
+
+
 def test_wrappers_named_after_their_parts():
     inner = f"<nav>Home</nav><div class=text><h1>Flood</h1><p>{ARTICLE}</p></div><div class=sidebar>{ARTICLE * 9}</div>"
     wanted = f"Flood\n{ARTICLE.strip()}"
