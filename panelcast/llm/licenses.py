@@ -10,11 +10,12 @@ template's.
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +25,14 @@ from panelcast.llm.license_texts import NAMES, NOTICES, VARIANTS
 from panelcast.sources.reports import read_table
 from panelcast.storage import stored
 
+_SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
+_PLAIN = bytes.maketrans(_SEPARATORS + string.ascii_uppercase.encode(),
+                         b" " * len(_SEPARATORS) + string.ascii_lowercase.encode())
+# What counts as a word, for Spark.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Words in a run: notices are looked up by long runs, which ordinary text rarely has, names by pairs.
 NAME_RUN, NOTICE_RUN = 2, 5
+TEXTS_AT_ONCE = 64
 # Diagonals of a notice so close together are merged.
 SHIFT = 20
 # The share of a notice's runs that must vote; with a fifth of its words replaced, a third of its runs remain.
@@ -35,27 +41,33 @@ VOTES = 0.1
 COVERAGE = 0.8
 
 
-def words(text: str | None) -> list[str]:
-    """Runs of letters, digits and characters beyond ASCII; A-Z in lower case."""
-    return re.findall(WORD, (text or "").encode("utf-8", "replace").lower().decode())
+def words(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII, in UTF-8; A-Z in lower case."""
+    return (text or "").encode("utf-8", "replace").translate(_PLAIN).split()
 
 
-def run_hashes(tokens: list[str]) -> np.ndarray:
-    """For each word the hash of the pair that starts there, then that of the long run; 0 where none does."""
-    found = np.zeros((len(tokens), 2), dtype=np.uint64)
-    if tokens:
-        single = pd.util.hash_array(np.array(tokens, dtype=object))
+def run_hashes(texts: list[list[bytes]]) -> list[np.ndarray]:
+    """For each word of each text the hash of the pair that starts there, then that of the long run; 0 where none does."""
+    tokens = np.array([word for text in texts for word in text], dtype=object)
+    single = pd.util.hash_array(tokens) if len(tokens) else np.empty(0, dtype=np.uint64)
+    found, end = [], 0
+    for text in texts:
+        start, end = end, end + len(text)
+        hashes = np.zeros((len(text), 2), dtype=np.uint64)
         for column, length in enumerate((NAME_RUN, NOTICE_RUN)):
-            rows = max(len(tokens) - length + 1, 0)
-            for i in range(length):
-                found[:rows, column] = (found[:rows, column] ^ single[i:i + rows]) * np.uint64(0x9E3779B97F4A7C15)
-                found[:rows, column] ^= found[:rows, column] >> np.uint64(29)
-    return found.ravel().view(np.int64)
+            rows = max(len(text) - length + 1, 0)
+            run = np.zeros(rows, dtype=np.uint64)
+            for at in range(start, start + length):
+                run = (run ^ single[at:at + rows]) * np.uint64(0x9E3779B97F4A7C15)
+                run ^= run >> np.uint64(29)
+            hashes[:rows, column] = run
+        found.append(hashes.ravel().view(np.int64))
+    return found
 
 
-def in_order(template: list[str], found: list[str]) -> int:
+def in_order(template: list[bytes], found: list[bytes]) -> int:
     """The length of the longest common subsequence, by one addition of long integers for each word found."""
-    places: dict[str, int] = {}
+    places: dict[bytes, int] = {}
     for i, word in enumerate(template):
         places[word] = places.get(word, 0) | 1 << i
     every = (1 << len(template)) - 1
@@ -66,10 +78,15 @@ def in_order(template: list[str], found: list[str]) -> int:
     return len(template) - missing.bit_count()
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([run_hashes(words(text)) for text in texts])
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text_hash, runs``: the hashes of each text's runs, few texts at a time as they take more room than these."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            hashes = run_hashes([words(text) for text in part["text"].to_pylist()])
+            ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
+            runs = pa.ListArray.from_arrays(ends, np.concatenate(hashes))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], runs], ["doc_id", "text_hash", "runs"])
 
 
 def template_runs(spark: SparkSession, names: dict[str, str], notices: dict[str, str]) -> DataFrame:
@@ -77,7 +94,7 @@ def template_runs(spark: SparkSession, names: dict[str, str], notices: dict[str,
     rows = []
     for kind, length, texts in ((0, NAME_RUN, names), (1, NOTICE_RUN, notices.values())):
         for template in texts:
-            hashes = run_hashes(words(template))[kind::2]
+            hashes = run_hashes([words(template)])[0][kind::2]
             n_runs = len(hashes) - length + 1
             if n_runs < 1:
                 raise ValueError(f"template of less than {length} words: {template}")
@@ -88,7 +105,9 @@ def template_runs(spark: SparkSession, names: dict[str, str], notices: dict[str,
 def candidates(docs: DataFrame, names: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """``doc_id, text_hash, places``: where templates may start and end in a document, by the votes of its runs."""
     keys = ["doc_id", "text_hash"]
-    runs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_runs("text")).alias("pos", "hash"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    listed = T.StructType([*texts.schema.fields[:2], T.StructField("runs", T.ArrayType(T.LongType()))])
+    runs = texts.mapInArrow(_runs, listed).select(*keys, F.posexplode("runs").alias("pos", "hash"))
     # As many rows as the templates have words, whatever the documents.
     wanted = F.broadcast(template_runs(docs.sparkSession, names, notices))
     start = F.floor(F.col("pos") / 2).cast("int") - F.col("offset")
@@ -112,7 +131,7 @@ def license_spans(docs: DataFrame, names: dict[str, str], notices: dict[str, str
     """
     wanted = {template: words(template) for template in [*names, *notices.values()]}
 
-    def verified(tokens: list[str], places: list[dict]) -> list[tuple]:
+    def verified(tokens: list[bytes], places: list[dict]) -> list[tuple]:
         spans = []
         for place in places:
             template = wanted[place["template"]]
