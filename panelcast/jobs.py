@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from panelcast.operators import quality, rollups
 from panelcast.operators.clean import drop_sparse_columns, map_text_columns, sentinel_to_null
 from panelcast.operators.corrections import (
-    TYPED_COLUMNS,
     apply_corrections,
     merge_corrections,
+    read_typed_table,
     seed_typed_table,
     typed_corrections,
 )
@@ -232,14 +232,13 @@ def write_by_date(typed: DataFrame, path: str) -> None:
 def apply_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the corrections into a stored typed report table and return the table.
 
-    The typed feed is stored partitioned by device bucket, then the corrections
-    are merged in.
+    The typed feed is stored first, then the corrected rows are added to it.
     """
     corrections = typed_corrections(read_table(spark, folder, "report_corrections"))
     table = os.path.join(work_folder(spark, "typed_reports"), "table")
     seed_typed_table(typed_reports(spark, folder), table)
-    merge_corrections(spark, table, corrections, table + "_staging")
-    return spark.read.parquet(table).select(*TYPED_COLUMNS, "correction_id")
+    merge_corrections(spark, table, corrections)
+    return read_typed_table(spark, table)
 
 
 def merged_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,16 +353,15 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_vectors(features.holdout_split(training_matrix(spark, folder)))
 
 
-def build_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the training matrix as a table (a rerun replaces it) and read it back."""
-    out = work_folder(spark, "training_matrix")
-    store_matrix(training_matrix(spark, folder), out)
-    return spark.read.parquet(out)
+def build_training_matrix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the training matrix as a table and read it back.
 
-
-def store_matrix(matrix: DataFrame, path: str) -> None:
-    """Write ``matrix`` to ``path``, replacing any earlier version."""
-    matrix.write.mode("overwrite").parquet(path)
+    The table is ``out`` (by default a fresh folder under the shared checkpoint
+    folder); what an earlier run stored there is replaced.
+    """
+    out = out or work_folder(spark, "training_matrix")
+    refresh.store_matrix(training_matrix(spark, folder), out)
+    return refresh.read_matrix(spark, out)
 
 
 # ---------------------------------------------------------------- model
@@ -574,7 +572,7 @@ def refresh_features_for_late_reports(spark: SparkSession, folder: str, since: s
     path = os.path.join(work_folder(spark, "matrix"), "matrix")
     refresh.store_matrix(refresh.matrix_of(before), path)
     affected = cut_lineage(refresh.affected_devices(feed, corrections, cut))
-    refresh.refresh_matrix(spark, path, feed, corrections, affected, refresh.staging_folder(path, "refresh"))
+    refresh.refresh_matrix(spark, path, feed, corrections, affected)
     return refresh.read_matrix(spark, path)
 
 

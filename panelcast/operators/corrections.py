@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.clean import type_reports
 from panelcast.schema import REPORT_FIELDS
-from panelcast.storage import device_bucket, overwrite_partitions
+from panelcast.versions import next_version, read_latest, write_version
 
 KEY = ["device_id", "record_date"]
 TYPED_COLUMNS = [*REPORT_FIELDS, "received_at", "batch_file"]
@@ -54,36 +54,27 @@ def apply_corrections(feed: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def seed_typed_table(typed_feed: DataFrame, table: str) -> None:
-    """Write the typed feed as a typed report table partitioned by device bucket,
-    with an empty ``correction_id``, ready for corrections to be merged in."""
-    rows = typed_feed.select(*TYPED_COLUMNS, F.lit(None).cast("bigint").alias("correction_id"))
-    overwrite_partitions(rows.withColumn("bucket", device_bucket()), table, "bucket")
+    """Store the typed feed as a new typed report table with an empty ``correction_id``,
+    ready for corrections to be merged in."""
+    write_version(typed_feed.select(*TYPED_COLUMNS, F.lit(None).cast("bigint").alias("correction_id")), table, 0, KEY)
 
 
-def merge_corrections(spark: SparkSession, table: str, corrections: DataFrame, staging: str) -> list[int]:
-    """Upsert typed ``corrections`` into the bucketed typed report ``table``.
+def merge_corrections(spark: SparkSession, table: str, corrections: DataFrame, version: int | None = None) -> None:
+    """Upsert typed ``corrections`` into the typed report ``table``.
 
-    Only buckets holding a corrected device are read and replaced.  Per
-    (device_id, record_date) the winner among the new corrections and those
-    already applied replaces every row of the key, so merging the same
+    Only the corrected rows are written, as a new version of their device and
+    date.  Per (device_id, record_date) the winner among the new corrections and
+    those already applied replaces every row of the key, so merging the same
     corrections again changes nothing and arrival order does not matter.
-    Returns the replaced buckets.
     """
-    incoming = corrections.where(F.col("device_id").isNotNull() & F.col("record_date").isNotNull())
-    incoming = incoming.withColumn("bucket", device_bucket())
-    buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not buckets:
-        return []
-    current = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
-    applied = current.where(F.col("correction_id").isNotNull())
-    candidates = applied.select(*REPORT_FIELDS, "received_at", "correction_id").unionByName(
-        incoming.select(*REPORT_FIELDS, "received_at", "correction_id"))
-    winners = winning_corrections(candidates)
-    kept = current.where(F.col("correction_id").isNull()).join(
-        winners.select(*KEY), KEY, "left_anti")
-    added = winners.select(*REPORT_FIELDS, "received_at", F.lit(None).cast("string").alias("batch_file"),
-                           "correction_id").withColumn("bucket", device_bucket())
-    # The new buckets are staged first, since they are computed from the table they replace.
-    kept.unionByName(added).write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), table, "bucket")
-    return buckets
+    columns = [*REPORT_FIELDS, "received_at", "correction_id"]
+    incoming = winning_corrections(corrections).select(*columns)
+    applied = read_typed_table(spark, table).where(F.col("correction_id").isNotNull()).select(*columns)
+    winners = winning_corrections(incoming.unionByName(applied.join(incoming.select(*KEY), KEY, "left_semi")))
+    rows = winners.select(*REPORT_FIELDS, "received_at", F.lit(None).cast("string").alias("batch_file"), "correction_id")
+    write_version(rows, table, next_version(spark, table) if version is None else version, KEY, incoming)
+
+
+def read_typed_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a typed report table: feed rows, and corrections in place of those that they supersede."""
+    return read_latest(spark, table, KEY)

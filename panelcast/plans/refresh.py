@@ -2,23 +2,19 @@
 
 A device's examples depend only on that device's rows (exclusion, record
 order and windows are all per device), so after late rows or corrections
-only the devices they touch need new examples.  The stored matrix is
-partitioned by device bucket; a refresh rebuilds the affected devices from
-the merged feed, keeps the stored rows of every other device in the touched
-buckets, and replaces just those buckets.  Buckets without an affected
-device are not read or rewritten.
+only the devices they touch need new examples.  A refresh rebuilds these from
+the merged feed and adds them to the stored matrix as a new version; the files
+that hold the other devices are neither read nor rewritten.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.corrections import apply_corrections
 from panelcast.plans import features
-from panelcast.storage import device_bucket, overwrite_partitions, read_bucketed, replace_buckets
+from panelcast.versions import next_version, read_latest, replace_rows, write_version
 
 KEY = "device_id"
 
@@ -29,8 +25,8 @@ def matrix_of(merged: DataFrame) -> DataFrame:
 
 
 def store_matrix(matrix: DataFrame, path: str) -> None:
-    """Write ``matrix`` partitioned by device bucket, replacing what is there."""
-    matrix.withColumn("bucket", device_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    """Store ``matrix`` at ``path`` in place of any earlier one."""
+    replace_rows(matrix, path, [KEY])
 
 
 def affected_devices(feed: DataFrame, corrections: DataFrame, since) -> DataFrame:
@@ -40,33 +36,18 @@ def affected_devices(feed: DataFrame, corrections: DataFrame, since) -> DataFram
     return late.unionByName(fixed).where(F.col(KEY).isNotNull()).distinct()
 
 
-def refresh_matrix(spark: SparkSession, path: str, feed: DataFrame, corrections: DataFrame,
-                   affected: DataFrame, staging: str) -> list[int]:
-    """Rebuild the examples of ``affected`` devices in the matrix stored at ``path``.
+def refresh_matrix(spark: SparkSession, path: str, feed: DataFrame, corrections: DataFrame, affected: DataFrame) -> None:
+    """Rebuild the examples of the ``affected`` devices in the matrix stored at ``path``.
 
-    ``feed`` and ``corrections`` are the complete typed inputs.  Returns the
-    buckets that were replaced.
+    ``feed`` and ``corrections`` are the complete typed inputs.
     """
-    touched = affected.withColumn("bucket", device_bucket())
-    buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-    if not buckets:
-        return []
     # Only affected devices are rebuilt: the semi joins keep their rows alone.
     merged = apply_corrections(
         feed.join(affected, KEY, "left_semi"), corrections.join(affected, KEY, "left_semi")
     )
-    rebuilt = matrix_of(merged).withColumn("bucket", device_bucket())
-    stored = spark.read.parquet(path).where(F.col("bucket").isin(buckets))
-    kept = stored.where(F.col(KEY).isNotNull()).join(affected, KEY, "left_anti")
-    # Stage the new buckets before replacing them, since they are read from the target.
-    overwrite_partitions(kept.unionByName(rebuilt), staging, "bucket")
-    replace_buckets(spark, spark.read.parquet(staging), buckets, path)
-    return buckets
+    write_version(matrix_of(merged), path, next_version(spark, path), [KEY], affected)
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return read_bucketed(spark, path)
-
-
-def staging_folder(path: str, name: str) -> str:
-    return os.path.join(path + "_staging", name)
+    """The current examples of a stored matrix."""
+    return read_latest(spark, path, [KEY])

@@ -1,8 +1,8 @@
 """Lineage cuts and work folders on the cluster's shared storage.
 
 Intermediate tables are written below the folder that the cluster names in
-``spark.checkpoint.dir``; a session that names none uses a folder below its
-warehouse, which all executors share as well.
+``spark.checkpoint.dir``.  A session on one machine that names none uses a folder
+below its warehouse.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ BUCKETS = 64
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate tables that the driver and all executors reach."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     return (named or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
 
 
@@ -27,6 +29,24 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path's file system, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in whatever file system it names."""
+    system, found = _located(spark, path)
+    return system.exists(found)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    system, found = _located(spark, path)
+    return system.getContentSummary(found).getLength()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint, which survives the loss of executors."""
     context = df.sparkSession.sparkContext
@@ -59,21 +79,3 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-
-
-def replace_buckets(spark: SparkSession, built: DataFrame, buckets: list[int], target: str,
-                    key: str = "device_id") -> None:
-    """Replace the ``buckets`` partitions of ``target`` with ``built`` (which has a ``bucket`` column).
-
-    A bucket whose new content is empty gets one row with a null key, so its
-    stale partition is still replaced; readers drop null keys.
-    """
-    marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-    empty = marks.join(built.select("bucket").distinct(), "bucket", "left_anti")
-    filler = empty.select(*[F.lit(None).cast(t).alias(c) for c, t in built.dtypes if c != "bucket"], "bucket")
-    overwrite_partitions(built.unionByName(filler), target, "bucket")
-
-
-def read_bucketed(spark: SparkSession, path: str, key: str = "device_id") -> DataFrame:
-    """A bucketed table without its bucket markers and bucket column."""
-    return spark.read.parquet(path).where(F.col(key).isNotNull()).drop("bucket")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast import jobs
 from panelcast.functions.parse import lenient_int
-from panelcast.operators.corrections import merge_corrections, seed_typed_table, typed_corrections
+from panelcast.operators.corrections import merge_corrections, read_typed_table, seed_typed_table, typed_corrections
 from panelcast.plans import evaluation
 from panelcast.schema import REPORT_FIELDS, raw_schema
 from panelcast.sources.reports import strip_line_ending
@@ -122,8 +122,8 @@ def test_merging_corrections_again_changes_nothing(spark, folder, tmp_path):
     table = str(tmp_path / "table")
     seed_typed_table(jobs.typed_reports(spark, folder), table)
     found = []
-    for attempt in ("first", "again"):
-        merge_corrections(spark, table, corrections, str(tmp_path / attempt))
-        found.append(sorted(map(str, spark.read.parquet(table).collect())))
+    for _ in range(2):
+        merge_corrections(spark, table, corrections)
+        found.append(sorted(map(str, read_typed_table(spark, table).collect())))
     assert found[0] == found[1] and len(found[0]) == len(PANEL) + 1
-    assert spark.read.parquet(table).where("device_id = 'exact8' AND record_date = 20190603").first()["good_count"] == 98
+    assert read_typed_table(spark, table).where("device_id = 'exact8' AND record_date = 20190603").first()["good_count"] == 98
