@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.schema import MISSING_TEXTS
+from panelcast.schema import MISSING_TEXTS, REPORT_FIELDS
 
 # Characters stripped from both ends of a field before casting: U+0000 to U+0020.
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
@@ -75,3 +75,9 @@ def yyyymmdd_to_date(c: str | Column, first: int = 20000101, last: int = 2099123
     # A round trip rejects texts the parser would accept loosely.
     exact = F.date_format(parsed, "yyyyMMdd") == text
     return F.when(in_range & exact, parsed)
+
+
+def content_key(fields: Sequence[str] = REPORT_FIELDS) -> Column:
+    """A SHA-256 of the report fields, each led by its length, so that only equal fields give equal keys."""
+    parts = [F.coalesce(F.concat(F.char_length(f).cast("string"), F.lit(":"), F.col(f)), F.lit("n")) for f in fields]
+    return F.sha2(F.concat(*parts), 256)

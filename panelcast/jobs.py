@@ -25,7 +25,7 @@ from panelcast.operators.corrections import (
 )
 from panelcast.operators.exclusion import zero_play_devices as zero_play_keys
 from panelcast.operators.series import history_arrays, rolling_mean
-from panelcast.plans import evaluation, features, model, multistep, refresh
+from panelcast.plans import alerts, daily_panel, evaluation, features, model, multistep, refresh, replay
 from panelcast.schema import INT_FIELDS, RATE_FIELDS, REPORT_FIELDS, WINDOW
 from panelcast.sources import lines as line_sources
 from panelcast.sources.reports import read_device_reports, read_table
@@ -510,30 +510,6 @@ def forecast_from_files(spark: SparkSession, folder: str, seed: int = features.H
         f"files bigint, reports bigint, quarantined bigint, {FORECAST_COLUMNS}")
 
 
-def latest_feature_rows(kept: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per device with at least ``window`` records, the feature row after its last record.
-
-    The history gets one more (unknown) record at seq n + 1; the windows of
-    that record are exactly the latest ``window`` records, so the same window
-    code builds them.  Its label is null and not used.
-    """
-    history = features.numbered_history(kept)
-    last = history.groupBy("device_id").agg(
-        F.max("seq").alias("records"),
-        F.max_by("record_date", "seq").alias("last_record_date"),
-    )
-    blank = {c: F.lit(None).cast(t) for c, t in history.dtypes if c not in ("device_id", "seq")}
-    probe = last.select(
-        "device_id", (F.col("records") + 1).cast("int").alias("seq"), *[v.alias(c) for c, v in blank.items()]
-    ).select(*history.columns)
-    windows = features.example_windows(history.unionByName(probe), window=window)
-    rows = windows.join(last, "device_id").where(F.col("seq") == F.col("records") + 1)
-    return features.complete_examples(rows.withColumn("label", F.lit(0.0)), window).select(
-        "device_id", "last_record_date", F.col("records").cast("int").alias("records"),
-        *[c for c in windows.columns if c not in ("device_id", "seq", "record_date", "label")],
-    ).withColumn("label", F.lit(0.0))
-
-
 def forecast_next_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Next good_rate of every device from its latest seven records, with the saved model.
 
@@ -543,7 +519,7 @@ def forecast_next_rate(spark: SparkSession, folder: str) -> DataFrame:
     base = work_folder(spark, "next_rate")
     train_and_save(split, os.path.join(base, "model"))
     loaded = model.load_model(os.path.join(base, "model"))
-    rows = latest_feature_rows(kept_reports(spark, folder))
+    rows = features.latest_feature_rows(kept_reports(spark, folder))
     scored = loaded.transform(rows).select("device_id", "last_record_date", "records", "prediction")
     scored.write.mode("overwrite").parquet(os.path.join(base, "forecasts"))
     return spark.read.parquet(os.path.join(base, "forecasts"))
@@ -555,7 +531,7 @@ def multi_step_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> D
     split = split_matrix(spark, folder)
     base = work_folder(spark, "multi_step")
     fitted, _ = train_and_save(split, os.path.join(base, "model"))
-    latest = latest_feature_rows(kept_reports(spark, folder))
+    latest = features.latest_feature_rows(kept_reports(spark, folder))
     return multistep.forecast_ahead(fitted, latest, horizon)
 
 
@@ -579,3 +555,46 @@ def refresh_features_for_late_reports(spark: SparkSession, folder: str, since: s
 def full_rebuild_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The training matrix of the feed with every correction merged in."""
     return refresh.matrix_of(merged_reports(spark, folder))
+
+
+def clean_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per device and date from feed and corrections; rows without a device or real date are set aside."""
+    reports = daily_panel.keyed_reports(raw_reports(spark, folder))
+    corrections = daily_panel.keyed_reports(read_table(spark, folder, "report_corrections"))
+    out = work_folder(spark, "daily_panel")
+    good = daily_panel.usable()
+    reports.unionByName(corrections, allowMissingColumns=True).where(~good).write.parquet(os.path.join(out, "quarantine"))
+    daily_panel.daily_panel(reports.where(good), corrections.where(good)).write.parquet(os.path.join(out, "panel"))
+    return spark.read.parquet(os.path.join(out, "panel"))
+
+
+# ---------------------------------------------------------------- watching the forecast
+
+
+def replay_forecasts_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of past days from the reports known then, with what each device's next record showed."""
+    return replay.replayed_forecasts(typed_reports(spark, folder))
+
+
+FORECASTS = "device_id string, seq int, record_date int, actual double, forecast double, shortfall double"
+
+
+def forecasts_from(spark: SparkSession, folder: str, cutoff: int) -> DataFrame:
+    """The examples from a date on with forecasts by a model of the time before; none without earlier examples."""
+    found = alerts.later_forecasts(cut_lineage(training_matrix(spark, folder)), cutoff)
+    return spark.createDataFrame([], FORECASTS) if found is None else found
+
+
+def playback_drop_alerts(spark: SparkSession, folder: str, cutoff: int = 20240501, since: int = 20240601) -> DataFrame:
+    """Records from ``since`` on whose playback fell further below the forecast than is usual for their device.
+
+    The model knows the time before ``cutoff``; a device's usual errors are those in between.
+    """
+    out = work_folder(spark, "drop_alerts")
+    alerts.playback_drops(forecasts_from(spark, folder, cutoff), since).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def hub_forecast_shortfall(spark: SparkSession, folder: str, cutoff: int = 20240527) -> DataFrame:
+    """How far playback fell short of the forecast, per upstream hub and date."""
+    return alerts.hub_shortfalls(forecasts_from(spark, folder, cutoff), registry(spark, folder))

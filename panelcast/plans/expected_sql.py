@@ -308,3 +308,27 @@ RAGGED_LINE_REPORT_SQL = (
     "SELECT batch_file, line_no, CAST(len(string_split(text, chr(9))) AS INTEGER) AS field_count, text AS line "
     "FROM l WHERE text <> '' AND len(string_split(text, chr(9))) <> 19"
 )
+
+_PLAIN_KEY = ("translate(regexp_replace(device_id, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), "
+              "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')")
+_USABLE = (f"SELECT * REPLACE ({_PLAIN_KEY} AS device_id) FROM {{}} WHERE {_PLAIN_KEY} NOT IN ('', '-1', 'NULL') "
+           f"AND {real_date('record_date')} IS NOT NULL")
+_NEWEST = "QUALIFY row_number() OVER (PARTITION BY device_id, record_date ORDER BY received_at DESC NULLS LAST, {}) = 1"
+
+CLEAN_DAILY_PANEL_SQL = (
+    f"WITH d AS (SELECT {', '.join(REPORT_FIELDS)}, max(received_at) AS received_at, min(batch_file) AS batch_file "
+    f"FROM device_reports GROUP BY {', '.join(REPORT_FIELDS)}), typed AS ({typed_select('d')}), r AS ({_USABLE.format('typed')}), "
+    f"fixes AS ({typed_select('report_corrections').replace(', batch_file FROM', ', correction_id FROM')}), "
+    f"c AS ({_USABLE.format('fixes')} {_NEWEST.format('correction_id DESC')}), "
+    "s AS (SELECT device_id, record_date, bool_or(coalesce(period_type = '15min', FALSE)) AS part_day, "
+    + ", ".join(f"sum({f}) AS {f}" for f in TIEBREAK_FIELDS) + " FROM r GROUP BY device_id, record_date), "
+    f"l AS (SELECT * FROM r {_NEWEST.format(', '.join(f'{f} DESC NULLS LAST' for f in TIEBREAK_FIELDS))}), "
+    "keys AS (SELECT device_id, record_date FROM s UNION SELECT device_id, record_date FROM c), "
+    "p AS (SELECT device_id, record_date, CASE WHEN c.received_at IS NOT NULL THEN 'correction' WHEN part_day THEN 'sum' "
+    "ELSE 'latest' END AS source, "
+    + ", ".join(f"CAST(CASE WHEN c.received_at IS NOT NULL THEN c.{f} WHEN part_day THEN s.{f} ELSE l.{f} END AS BIGINT) AS {f}"
+                for f in TIEBREAK_FIELDS)
+    + " FROM keys LEFT JOIN c USING (device_id, record_date) LEFT JOIN s USING (device_id, record_date) "
+    "LEFT JOIN l USING (device_id, record_date)) "
+    "SELECT *, CAST(good_count AS DOUBLE) / NULLIF(play_users, 0) AS good_rate FROM p"
+)

@@ -122,6 +122,30 @@ def training_matrix(spark: SparkSession, feed_path: str) -> DataFrame:
     return training_matrix_from_kept(kept_reports(typed_reports(spark, feed_path)))
 
 
+def latest_feature_rows(kept: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per device with at least ``window`` records, the feature row after its last record.
+
+    The history gets one more (unknown) record at seq n + 1; the windows of
+    that record are exactly the latest ``window`` records, so the same window
+    code builds them.  Its label is null and not used.
+    """
+    history = numbered_history(kept)
+    last = history.groupBy("device_id").agg(
+        F.max("seq").alias("records"),
+        F.max_by("record_date", "seq").alias("last_record_date"),
+    )
+    blank = {c: F.lit(None).cast(t) for c, t in history.dtypes if c not in ("device_id", "seq")}
+    probe = last.select(
+        "device_id", (F.col("records") + 1).cast("int").alias("seq"), *[v.alias(c) for c, v in blank.items()]
+    ).select(*history.columns)
+    windows = example_windows(history.unionByName(probe), window=window)
+    rows = windows.join(last, "device_id").where(F.col("seq") == F.col("records") + 1)
+    return complete_examples(rows.withColumn("label", F.lit(0.0)), window).select(
+        "device_id", "last_record_date", F.col("records").cast("int").alias("records"),
+        *[c for c in windows.columns if c not in ("device_id", "seq", "record_date", "label")],
+    ).withColumn("label", F.lit(0.0))
+
+
 def holdout_bucket(seed: int = HOLDOUT_SEED) -> Column:
     """Bucket 0..99 from the MD5 of ``seed|device_id|record_date``.
 
@@ -186,6 +210,7 @@ __all__ = [
     "holdout_bucket",
     "holdout_split",
     "join_feature_blocks",
+    "latest_feature_rows",
     "kept_reports",
     "numbered_history",
     "quality_rates",

@@ -48,6 +48,7 @@ CASES = {
     "partitioned_panel_write": (jobs.partitioned_panel_write, X.PARTITIONED_PANEL_WRITE_SQL),
     "apply_report_corrections": (jobs.apply_report_corrections, X.APPLY_REPORT_CORRECTIONS_SQL),
     "tsv_text_ingest": (jobs.tsv_text_ingest, X.TSV_TEXT_INGEST_SQL),
+    "clean_daily_panel": (jobs.clean_daily_panel, X.CLEAN_DAILY_PANEL_SQL),
     "ragged_lines": (jobs.ragged_lines, X.RAGGED_LINE_REPORT_SQL),
 }
 

@@ -152,7 +152,7 @@ def test_next_rate_uses_the_latest_records(spark, tmp_path):
     rows = [*days("eight", range(1, 9)), *days("seven", range(1, 8)), *days("six", range(1, 7)),
             *days("null", range(1, 9), 8, loss_count="-1"), *days("old_null", range(1, 9), 1, loss_count="-1")]
     folder = feed(spark, tmp_path, rows)
-    latest = {row["device_id"]: row for row in jobs.latest_feature_rows(jobs.kept_reports(spark, folder)).collect()}
+    latest = {row["device_id"]: row for row in jobs.features.latest_feature_rows(jobs.kept_reports(spark, folder)).collect()}
     assert {k: (row["last_record_date"], row["records"]) for k, row in latest.items()} == {
         "eight": (20190608, 8), "seven": (20190607, 7), "old_null": (20190608, 8)}
     assert [latest["eight"][f"good_rate_{j}"] for j in range(1, 8)] == pytest.approx([0.82, 0.83, 0.84, 0.85, 0.86, 0.87, 0.88])

@@ -30,7 +30,7 @@ def test_refresh_equals_full_rebuild(spark, data_root, tables):
 def test_first_step_is_next_rate_forecast(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     fitted, _ = jobs.train_and_save(jobs.split_matrix(spark, folder), str(tmp_path / "m"))
-    latest = jobs.latest_feature_rows(jobs.kept_reports(spark, folder))
+    latest = jobs.features.latest_feature_rows(jobs.kept_reports(spark, folder))
     ahead = multistep.forecast_ahead(fitted, latest, 3)
     one = fitted.transform(latest).select("device_id", "prediction")
     step1 = ahead.where(F.col("step") == 1).select("device_id", "prediction")

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import jobs
-from panelcast.functions.parse import lenient_int
+from panelcast.functions.parse import content_key, lenient_int
 from panelcast.operators.corrections import merge_corrections, read_typed_table, seed_typed_table, typed_corrections
 from panelcast.plans import evaluation
 from panelcast.schema import REPORT_FIELDS, raw_schema
 from panelcast.sources.reports import strip_line_ending
-from panelcast.streaming.reports import content_key, read_alerts, report_stream, zero_play_alerts
+from panelcast.streaming.reports import read_alerts, report_stream, zero_play_alerts
 
 
 def report(device, day, **changes):
