@@ -37,8 +37,8 @@ COMPLEMENTS = {"key": ("access",), "endpoint": ("access", "assign")}
 def assignment_spans(text: Column) -> Column:
     """Spans of named secrets whose value is long enough."""
     values = F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(1))
-    return F.filter(match_spans(text, ASSIGNMENT),
-                    lambda _, i: F.char_length(F.element_at(values, i + 1)) >= ASSIGNED_CHARS)
+    return F.array_compact(F.zip_with(match_spans(text, ASSIGNMENT), values, lambda span, value: F.when(
+        F.char_length(value) >= ASSIGNED_CHARS, span)))
 
 
 def _listed(spans: Column) -> Column:

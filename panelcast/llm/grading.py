@@ -107,19 +107,21 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = STEPS)
 def fit_grades(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> OrdinalModel:
     """Fit the model on at most ``most`` labelled texts, drawn by a hash of their id.
 
-    Labels without a quality are left out; a missing toxicity counts as none.
+    Labels without a quality are left out; a missing toxicity counts as none.  Of
+    documents or labels that share an id, one is taken, by a hash.
     """
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(TOP_GRADE)
-    sample = stored(labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-                    .orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(most)
-                    .select("doc_id", grade.alias("grade")), "graded-sample")
+    grades = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max(grade).alias("grade"))
+    sample = stored(grades.orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(most), "graded-sample")
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: text_features(text).astype(np.int32).tobytes())
 
-    rows = docs.join(sample, "doc_id").select("doc_id", "grade", features("text").alias("features")).collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["grade"], row["features"]))
+    texts = docs.join(sample, "doc_id").groupBy("doc_id", "grade").agg(
+        F.max_by("text", F.xxhash64("text", F.lit(SEED))).alias("text"))
+    rows = texts.select("doc_id", "grade", features("text").alias("features")).collect()
+    rows.sort(key=lambda row: row["doc_id"])
     return fit_ordinal([np.frombuffer(row["features"], dtype=np.int32) for row in rows],
                        np.array([row["grade"] for row in rows], dtype=np.int64))
 

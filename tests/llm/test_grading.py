@@ -48,3 +48,12 @@ def test_one_grade_only():
     rows = [text_features("a b c")] * 5
     model = fit_ordinal(rows, np.full(5, 2))
     assert model.tails("a b c")[-1] > 0.5
+
+
+def test_repeated_ids_count_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("panelcast.llm.grading.fit_ordinal", lambda rows, grades: seen.append((len(rows), list(grades))))
+    docs = documents(spark, [(1, f"word{i}") for i in range(3000)] + [(2, "other"), (2, "other"), (3, None)])
+    labels = spark.createDataFrame([(1, 1, 0), (1, 1, 0), (2, 0, 0), (3, 1, 1)], "doc_id long, quality int, toxic int")
+    fit_grades(docs, labels, 10)
+    assert seen == [(3, [2, 0, 1])]
