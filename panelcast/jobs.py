@@ -25,8 +25,20 @@ from panelcast.operators.corrections import (
 )
 from panelcast.operators.exclusion import zero_play_devices as zero_play_keys
 from panelcast.operators.series import history_arrays, rolling_mean
-from panelcast.plans import alerts, daily_panel, evaluation, features, model, multistep, refresh, replay
-from panelcast.schema import INT_FIELDS, RATE_FIELDS, REPORT_FIELDS, WINDOW
+from panelcast.plans import (
+    alerts,
+    daily_panel,
+    drift,
+    evaluation,
+    features,
+    model,
+    multistep,
+    refresh,
+    replay,
+    revisions,
+    upkeep,
+)
+from panelcast.schema import COUNT_FIELDS, INT_FIELDS, RATE_FIELDS, REPORT_FIELDS, WINDOW
 from panelcast.sources import lines as line_sources
 from panelcast.sources.reports import read_device_reports, read_table
 from panelcast.storage import cut_lineage, work_folder
@@ -294,6 +306,12 @@ def approx_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.approx_rate_quantiles(features.quality_rates(kept_reports(spark, folder)))
 
 
+def quality_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each date's playback figures at several ages, against those of everything that arrived."""
+    corrections = typed_corrections(read_table(spark, folder, "report_corrections"))
+    return revisions.figure_revisions(typed_reports(spark, folder), corrections)
+
+
 # ---------------------------------------------------------------- panel and features
 
 
@@ -598,3 +616,18 @@ def playback_drop_alerts(spark: SparkSession, folder: str, cutoff: int = 2024050
 def hub_forecast_shortfall(spark: SparkSession, folder: str, cutoff: int = 20240527) -> DataFrame:
     """How far playback fell short of the forecast, per upstream hub and date."""
     return alerts.hub_shortfalls(forecasts_from(spark, folder, cutoff), registry(spark, folder))
+
+
+def weekly_model_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly reviews of a freshly trained model against the one in use; the better one stays."""
+    return upkeep.weekly_reviews(cut_lineage(training_matrix(spark, folder)), work_folder(spark, "model_in_use"))
+
+
+def regional_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One model per area against the model for the whole network."""
+    return upkeep.area_errors(split_matrix(spark, folder), registry(spark, folder), work_folder(spark, "area_models"))
+
+
+def input_drift(spark: SparkSession, folder: str, since: int = 202405) -> DataFrame:
+    """How far each input series of the model has shifted, by month, since the time before ``since``."""
+    return drift.input_drift(features.with_rates(kept_reports(spark, folder)), [*COUNT_FIELDS, *RATE_FIELDS], since)
