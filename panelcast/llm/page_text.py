@@ -40,6 +40,9 @@ _ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog
 _ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                          "footer form header menu nav navigation newsletter notice popup promo related reply replies "
                          "share sidebar social sponsored subscribe toolbar widget".split())
+# Within an article these also name its own parts, such as a table of share prices; what counts there is whether it's links.
+_LINK_LISTS = frozenset("breadcrumb breadcrumbs header menu nav navigation related share social toolbar widget".split())
+_ADVERTS = frozenset("ad ads advert advertisement sponsored".split())
 # A class such as has-sidebar tells what is in an element, not what it is.
 _STATES = re.compile(r"(?<![^\s])(?:has|no|not|with|without|hide|show)[-_]\S+")
 # The share of a host's pages that has to vote for a container, and the levels of nesting that are voted on.
@@ -63,17 +66,32 @@ class Block(NamedTuple):
 class Aside:
     """An element that is left out unless it turns out to enclose the article; number 0 stands for the page."""
 
-    def __init__(self, parent: int, tag: str, never: bool, depth: int):
-        self.parent, self.tag, self.never, self.depth = parent, tag, never, depth
+    def __init__(self, parent: int, tag: str, never: bool, depth: int, if_links: bool = False):
+        self.parent, self.tag, self.never, self.depth, self.if_links = parent, tag, never, depth, if_links
         self.titled, self.own, self.all = False, 0, 0
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, without numbers, and whether they name something aside."""
+def _names(attributes: str) -> tuple[list[str], frozenset[str]]:
+    """The words of an element's class, id and role, without numbers, and those that name something aside."""
     if not attributes:
-        return [], False
+        return [], frozenset()
     found = " ".join("".join(match) for match in _NAMES.findall(attributes)).lower()
-    return re.findall(r"[a-z]+", found), not _ASIDE_NAMES.isdisjoint(re.findall(r"[a-z]+", _STATES.sub("", found)))
+    return re.findall(r"[a-z]+", found), _ASIDE_NAMES.intersection(re.findall(r"[a-z]+", _STATES.sub("", found)))
+
+
+def _with_own_parts(asides: list[Aside], blocks: list[Block]) -> list[Block]:
+    """The blocks, with parts of the article that are only named like lists of links counted to what encloses them."""
+    sizes = [[0, 0] for _ in asides]
+    for block in blocks:
+        sizes[block.aside][0] += len(block.text)
+        sizes[block.aside][1] += block.linked
+    owners = [0]
+    for i, aside in enumerate(asides[1:], 1):
+        aside.parent = owners[aside.parent]
+        part = aside.if_links and 2 * sizes[i][1] <= sizes[i][0]
+        owners.append(aside.parent if part else i)
+        asides[owners[i]].titled |= aside.titled
+    return [block._replace(aside=owners[block.aside]) for block in blocks]
 
 
 def _enclosing(asides: list[Aside], blocks: list[Block]) -> set[int]:
@@ -112,6 +130,8 @@ def page_blocks(html: str | None) -> list[Block]:
     # Open elements: tag, the path of their container, whether that is settled, the number of their aside.
     stack = [("", "", False, 0)]
     linked = links = at = 0
+    # Open inline elements from an advert inwards.
+    advert: list[str] = []
 
     def finish() -> None:
         nonlocal linked
@@ -124,7 +144,7 @@ def page_blocks(html: str | None) -> list[Block]:
         linked = 0
 
     for markup in _MARKUP.finditer(html):
-        if markup.start() > at and not asides[stack[-1][3]].never:
+        if markup.start() > at and not advert and not asides[stack[-1][3]].never:
             piece = unescape(html[at:markup.start()])
             pieces.append(piece)
             linked += len(piece) if links else 0
@@ -136,9 +156,18 @@ def page_blocks(html: str | None) -> list[Block]:
             pieces.append(" ")
         elif tag not in _INLINE:
             finish()
+            advert.clear()
         if tag == "a":
             links = not markup["end"]
-        if tag in _INLINE or tag in _VOID:
+        if tag in _VOID:
+            continue
+        if tag in _INLINE:
+            if not markup["end"]:
+                if advert or not _ADVERTS.isdisjoint(_names(markup["attributes"])[1]):
+                    advert.append(tag)
+            elif tag in advert:
+                while advert.pop() != tag:
+                    pass
             continue
         if markup["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
@@ -148,12 +177,13 @@ def page_blocks(html: str | None) -> list[Block]:
         if stack[-1][0] in _CLOSED_BY_BLOCKS and (stack[-1][0] == "p" or stack[-1][0] == tag):
             stack.pop()
         _, path, settled, aside = stack[-1]
-        names, named_aside = _names(markup["attributes"])
+        names, aside_names = _names(markup["attributes"])
         # The page's own frame and its article are never aside, whatever they are called.
         frame = tag in ("html", "body", "main") or tag == "article" and "comment" not in names
         aside_tag = tag in _ASIDE_TAGS and not (tag == "header" and settled)
-        if not frame and (aside_tag or named_aside) and not asides[aside].never:
-            asides.append(Aside(aside, tag, aside_tag and tag != "form", asides[aside].depth + 1))
+        if not frame and (aside_tag or aside_names) and not asides[aside].never:
+            if_links = settled and not aside_tag and aside_names <= _LINK_LISTS
+            asides.append(Aside(aside, tag, aside_tag and tag != "form", asides[aside].depth + 1, if_links))
             aside = len(asides) - 1
         elif tag == "h1" or frame and tag in ("main", "article"):
             asides[aside].titled = True
@@ -161,9 +191,10 @@ def page_blocks(html: str | None) -> list[Block]:
             path = f"{path}>{'.'.join([tag, *names])}"
             settled = tag in ("main", "article")
         stack.append((tag, path, settled, aside))
-    if not asides[stack[-1][3]].never:
+    if not advert and not asides[stack[-1][3]].never:
         pieces.append(unescape(html[at:]))
     finish()
+    blocks = _with_own_parts(asides, blocks)
     kept = _enclosing(asides, blocks)
     return [block for block in blocks if block.aside in kept]
 

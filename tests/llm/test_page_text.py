@@ -44,6 +44,26 @@ def test_wrappers_named_after_their_parts():
             assert main_text(f"<body><p><a href=#text>Skip</a></p>{start}{text}{end}<footer>Imprint</footer>", None) == wanted, start
 
 
+def test_parts_of_an_article_named_like_lists_of_links():
+    body = (f"<article><header class=entry-header><h1>Flood</h1></header><p>{ARTICLE}</p><h2 id=the-menu>The menu</h2>"
+            "<table class=share-prices><tr><td>Oil</td><td>7</td></tr></table><section id=related-work><p>Others "
+            "<a href=/x>saw</a> it.</p></section>{}</article>")
+    wanted = f"Flood\n{ARTICLE.strip()}\nThe menu\nOil\n7\nOthers saw it."
+    asides = ("<div class=share-links><p>Share</p><a href=/s>Send this to a friend</a></div>",
+              "<div class=related><h3>More</h3><ul><li><a href=/1>The bridge</a><li><a href=/2>The river</a></ul></div>",
+              "<div class=comments><p>I saw it too.</p></div>", "<nav class=menu>Next page</nav>",
+              "<div class='ad widget'>Buy a boat.</div>")
+    for aside in ("", *asides, "".join(asides)):
+        assert main_text(page(body.format(aside)), None) == wanted, aside
+
+
+def test_adverts_within_a_line():
+    advert = "<span class=ad>Buy <span>a <b>boat</b></span> now</span>"
+    assert main_text(f"<article><p>The river {advert}rose.</p><p>It <i>fell</i>.</p></article>", None) == "The river rose.\nIt fell."
+    assert main_text("<article><p>One <span class=ad>Buy</p><p>Two</p></article>", None) == "One\nTwo"
+    assert main_text("<article><p>One <span class=ad>Buy", None) == "One"
+
+
 def test_host_votes_overrule_a_page_with_little_text(spark):
     # The notice has no telling name, so only the other pages of the host show that it isn't the article.
     notice = "<div class='box'><p>" + "We changed our terms of use. " * 5 + "</p></div>"
