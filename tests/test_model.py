@@ -60,3 +60,11 @@ def test_fit_is_no_worse_than_train_mean(fitted):
     var = train.agg(F.var_pop("label")).first()[0]
     assert summary["train_mse"] <= var + 1e-12
     assert summary["features"] == 105 and summary["trees"] == 1 and summary["depth"] <= 3
+
+
+def test_vectors_equal_those_of_the_saved_stages(fitted):
+    split, model, _, _ = fitted
+    few = split.orderBy("device_id", "seq").limit(50)
+    saved = model.transform(few).select("device_id", "seq", "features", "prediction").collect()
+    assert saved == M.predicted(model, few).join(M.with_vectors(few).select("device_id", "seq", "features"), ["device_id", "seq"]).select(
+        "device_id", "seq", "features", "prediction").orderBy("device_id", "seq").collect()

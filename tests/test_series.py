@@ -52,6 +52,17 @@ def test_frames_match_brute_force(spark):
     assert n == df.count()
 
 
+def test_frames_reach_into_earlier_batches(spark):
+    numbered = number_records(_panel(spark), order=["record_date", "play_users", "v"])
+    want = sorted(map(str, frames(numbered, ["v", "play_users"], 4, block=8).collect()))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        assert sorted(map(str, frames(numbered, ["v", "play_users"], 4, block=8).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_history_arrays_keep_order(spark):
     df = _panel(spark)
     numbered = number_records(df.repartition(3), order=["record_date", "play_users", "v"])
