@@ -36,3 +36,14 @@ def test_first_step_is_next_rate_forecast(spark, data_root, tmp_path):
     step1 = ahead.where(F.col("step") == 1).select("device_id", "prediction")
     assert rows(step1) == rows(one)
     assert ahead.count() == 3 * latest.count()
+
+
+def test_old_records_are_dropped_before_devices_come_together(spark, data_root):
+    latest = jobs.features.latest_feature_rows(jobs.kept_reports(spark, os.path.join(data_root, "sf0.001")))
+    assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replayed_forecasts_are_read_from_storage(spark, data_root):
+    replayed = jobs.replay_forecasts_as_known(spark, os.path.join(data_root, "sf0.001"))
+    plan = replayed._jdf.queryExecution().executedPlan().toString()
+    assert "known-forecasts" in plan
