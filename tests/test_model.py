@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import jobs
+from panelcast.plans import features
 from panelcast.plans import model as M
+from panelcast.schema import COUNT_FIELDS
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,27 @@ def test_vectors_equal_those_of_the_saved_stages(fitted):
     saved = model.transform(few).select("device_id", "seq", "features", "prediction").collect()
     assert saved == M.predicted(model, few).join(M.with_vectors(few).select("device_id", "seq", "features"), ["device_id", "seq"]).select(
         "device_id", "seq", "features", "prediction").orderBy("device_id", "seq").collect()
+
+
+def test_stored_vectors_give_the_same_model(spark, data_root):
+    """Vectors take the place of the feature columns, for fits and for scores."""
+    split = features.holdout_split(jobs.training_matrix(spark, os.path.join(data_root, "sf0.001"))).coalesce(1).sort("device_id", "seq")
+    vectors = M.vectors_only(split)
+    assert vectors.columns == ["device_id", "seq", "record_date", "label", "bucket", "side", "features"]
+    plain, short = M.fit_model(split), M.fit_model(vectors)
+    assert M.booster(plain).toDebugString.split("\n")[1:] == M.booster(short).toDebugString.split("\n")[1:]
+    assert M.score(plain, split).collect() == M.score(short, vectors).collect()
+
+
+def test_matrix_leaves_out_examples_with_missing_values(spark):
+    """One record without loss_count spoils the seven examples after it, one without a rate also its own."""
+    rows = [("a", 20240301 + i, *[None if (i, c) in ((9, "loss_count"), (24, "good_count")) else 100 + i + n
+                                  for n, c in enumerate(COUNT_FIELDS)]) for i in range(31)]
+    kept = spark.createDataFrame(rows, "device_id string, record_date int, " + ", ".join(f"{c} int" for c in COUNT_FIELDS))
+    matrix = features.training_matrix_from_kept(kept)
+    found = [row["seq"] for row in matrix.orderBy("seq").collect()]
+    assert found == [8, 9, 10, *range(18, 25)][:len(found)] and len(found) == 10
+    slow = features.complete_examples(features.example_windows(features.numbered_history(kept)))
+    assert matrix.columns == slow.columns and matrix.exceptAll(slow).isEmpty() and slow.exceptAll(matrix).isEmpty()
+    filters = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert filters.count("array_contains") == 1
