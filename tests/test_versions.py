@@ -39,6 +39,23 @@ def test_newest_version_of_each_key(spark, tmp_path):
     assert current(spark, path)[:2] == [(5, None), (8, "a")] and len(current(spark, path)) == 3
 
 
+def test_reading_shuffles_no_rows_for_a_few_changed_keys(spark, tmp_path):
+    """Few changes are broadcast to the rows, however large the table is."""
+    path, setting = str(tmp_path / "table"), "spark.sql.autoBroadcastJoinThreshold"
+    write_version(spark.range(20_000).selectExpr("id AS v", "sha2(string(id), 256) AS k"), path, 0, ["k"])
+    changed = spark.createDataFrame([(-1, "new")], "v long, k string")
+    write_version(changed, path, 1, ["k"], changed)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100000")
+    try:
+        found = read_latest(spark, path, ["k"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.count() == 20_001
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_building_the_matrix_again_replaces_it(spark, tmp_path):
     for name, rows in (("old", [*days("a", range(1, 10)), *days("gone", range(1, 10))]), ("new", days("a", range(1, 12)))):
         spark.createDataFrame(rows, raw_schema()).write.parquet(f"{tmp_path}/{name}/device_reports.parquet")
