Type reports in code short enough for the JVM to compile

Symptom: drop_sparse_columns took 1130 JVM CPU seconds a GB over 3.1 million reports and 865 over 0.3 million.
Evidence: Spark typed a whole row in one method of 9,769 bytes. The JVM never compiles methods above 8,000 bytes, so it interpreted this one for every row, in the null count and in the result.
Fix: The integer cast tells numbers with an integer part from bare fractions by two patterns, instead of padding empty integer parts. The method has 7,419 bytes now. Results are the same, also for nulls and odd texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1428 -> 664 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8781 -> 3147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 9.34 GB, longest task 92 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1349 -> 696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,8 +16,9 @@ from panelcast.schema import MISSING_TEXTS, REPORT_FIELDS
 
 # Characters stripped from both ends of a field before casting: U+0000 to U+0020.
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
-# An optional sign, then digits, or digits, a dot and digits (either run may be empty).
-_NUMBER_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)\z"
+# An optional sign and digits, perhaps with a fraction; and a fraction without digits before its dot.
+_WHOLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+_FRACTION_TEXT = r"^[+-]?\.[0-9]*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,21 +49,20 @@ def lenient_int(c: str | Column) -> Column:
     signed integer part (an empty integer part is 0).  Values outside the 32-bit
     range and every other text give null, never an error, whatever the ANSI mode.
 
-    One regex test validates the text; the integer part is the text before the
+    One regex test validates most texts; the integer part is the text before the
     first dot, so the per-value cost is a trim, a match and a substring.
     """
     return int_from_parts(*int_parts(strip_control(c)))
 
 
-def int_parts(stripped: Column) -> tuple[Column, Column]:
-    """(is a number text, signed integer-part text) of an already stripped text."""
-    return stripped.rlike(_NUMBER_TEXT), F.substring_index(stripped, ".", 1)
+def int_parts(stripped: Column) -> tuple[Column, Column, Column]:
+    """(is a number with an integer part, that part's text, is a fraction alone) of an already stripped text."""
+    return stripped.rlike(_WHOLE_TEXT), F.substring_index(stripped, ".", 1), stripped.rlike(_FRACTION_TEXT)
 
 
-def int_from_parts(valid: Column, whole: Column) -> Column:
-    """The 32-bit integer of a validated integer-part text; an empty part is 0."""
-    padded = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
-    return F.when(valid, padded.try_cast("int")).cast("int")
+def int_from_parts(valid: Column, whole: Column, fraction: Column) -> Column:
+    """The 32-bit integer of a validated integer-part text; 0 for a fraction alone."""
+    return F.when(valid, whole.try_cast("int")).when(fraction, F.lit(0))
 
 
 def yyyymmdd_to_date(c: str | Column, first: int = 20000101, last: int = 20991231) -> Column:

@@ -22,19 +22,12 @@ def sentinel_to_null(
 def lenient_int_cast(df: DataFrame, fields: Sequence[str] = INT_FIELDS) -> DataFrame:
     """Cast ``fields`` to 32-bit integers with :func:`lenient_int`; bad text becomes null.
 
-    The cast runs as three projections (strip, split into validity and integer
-    part, cast), so each intermediate is computed once per value and the
-    generated code of each step stays small enough for whole-stage codegen.
+    The texts are stripped in a projection of their own, so that each is stripped
+    once.  Spark compiles the typing of a whole row into one method, and the JVM
+    only interprets methods above 8,000 bytes, so the steps for a field are few.
     """
-    stripped = df.withColumns({f"_s_{f}": strip_control(f) for f in fields})
-    parts = {}
-    for f in fields:
-        valid, whole = int_parts(F.col(f"_s_{f}"))
-        parts[f"_v_{f}"] = valid
-        parts[f"_w_{f}"] = whole
-    split = stripped.withColumns(parts)
-    typed = split.withColumns({f: int_from_parts(F.col(f"_v_{f}"), F.col(f"_w_{f}")) for f in fields})
-    return typed.drop(*[f"_{k}_{f}" for f in fields for k in ("s", "v", "w")])
+    stripped = df.withColumns({f: strip_control(f) for f in fields})
+    return stripped.withColumns({f: int_from_parts(*int_parts(F.col(f))) for f in fields})
 
 
 def type_reports(raw: DataFrame) -> DataFrame:
