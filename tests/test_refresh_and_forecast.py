@@ -3,6 +3,7 @@ from the next-rate forecast."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast import jobs
 from panelcast.plans import multistep
+from panelcast.schema import REPORT_FIELDS, raw_schema
 
 
 def rows(df):
@@ -27,6 +29,28 @@ def test_refresh_equals_full_rebuild(spark, data_root, tables):
     assert rows(refreshed.select(*full.columns)) == rows(full)
 
 
+def test_refresh_of_odd_reports(spark, tmp_path):
+    """Late, repeated and corrected reports, and reports and corrections without a device or date."""
+    early, late = dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 2)
+
+    def report(device, day, received, users="10", good="7"):
+        found = dict.fromkeys(REPORT_FIELDS, "3") | {"device_id": device, "record_date": day, "play_users": users,
+                                                     "good_count": good}
+        return (*found.values(), received, "f")
+
+    days = [str(20240401 + i) for i in range(10)]
+    feed = [report(d, day, early) for d in ("a", "b", "c", "NULL") for day in [*days, "NULL"]]
+    feed += [report("a", days[3], late, good="9"), report("b", days[0], late, users="0"), feed[25], report("NULL", days[1], late)]
+    fixes = [report("c", days[2], late, good="1"), report("c", "NULL", late), report("NULL", days[2], late)]
+    spark.createDataFrame(feed, raw_schema()).write.parquet(str(tmp_path / "device_reports.parquet"))
+    corrections = spark.createDataFrame(fixes, raw_schema()).drop("batch_file")
+    corrections.withColumn("correction_id", F.lit(1).cast("bigint")).write.parquet(str(tmp_path / "report_corrections.parquet"))
+    refreshed = jobs.refresh_features_for_late_reports(spark, str(tmp_path))
+    assert rows(refreshed) == rows(jobs.full_rebuild_with_corrections(spark, str(tmp_path)))
+    # Device b had no viewers once; the other two have a record for each day and one more.
+    assert {r["device_id"]: r["count"] for r in refreshed.groupBy("device_id").count().collect()} == {"a": 5, "c": 5}
+
+
 def test_first_step_is_next_rate_forecast(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     fitted, _ = jobs.train_and_save(jobs.split_matrix(spark, folder), str(tmp_path / "m"))

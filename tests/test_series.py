@@ -7,6 +7,8 @@ import random
 from pyspark.sql import functions as F
 
 from panelcast.operators.series import frames, history_arrays, number_records
+from panelcast.plans.features import numbered_history
+from panelcast.schema import COUNT_FIELDS
 
 
 def _panel(spark):
@@ -86,3 +88,14 @@ def test_numbering_does_not_depend_on_partitions(spark):
     first = number_records(df.repartition(9), order=order).select("device_id", "seq", "v")
     second = number_records(df.repartition(4), order=order).select("device_id", "seq", "v")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_history_is_numbered_from_one_reading(spark):
+    days = [("a", 2, 5), ("a", 1, None), ("a", 2, 5), ("a", None, 3), (None, 1, 1), (None, 1, 0), ("b", 2, 4), ("a", 2, 1)]
+    counts = [F.lit(1).alias(c) for c in COUNT_FIELDS if c != "play_users"]
+    kept = spark.createDataFrame(days, "device_id string, record_date int, play_users int").select("*", *counts)
+    history = numbered_history(kept).select("device_id", "seq", "record_date", "play_users")
+    assert sorted(map(tuple, history.collect()), key=str) == sorted([
+        ("a", 1, None, 3), ("a", 2, 1, None), ("a", 3, 2, 1), ("a", 4, 2, 5), ("a", 5, 2, 5), ("b", 1, 2, 4),
+        (None, 1, 1, 0), (None, 2, 1, 1)], key=str)
+    assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
